@@ -1,0 +1,17 @@
+"""Reference SQL for queries whose result SQL can state: one ``<query>.sql`` file each.
+
+The statements run in DuckDB over the triage tables registered as views by
+name; the test suite compares them with the Spark jobs.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def all_sql() -> dict[str, str]:
+    out = {}
+    for f in sorted(resources.files(__name__).iterdir()):
+        if f.name.endswith(".sql"):
+            out[f.name[:-4]] = f.read_text()
+    return out
