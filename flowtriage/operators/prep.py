@@ -21,19 +21,20 @@ RECORD_COLUMNS = [f.name for f in FLOW_RECORD_SCHEMA.fields]
 
 
 def flows(records: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """One row per ``flow_id``: re-deliveries collapse, keeping the earliest ``ingested_at``.
+    """One row per ``flow_id`` with the values of its earliest delivery.
 
-    Copies of a flow agree in every column but ``ingested_at``, so grouping by
-    ``flow_id`` plus the wanted columns is a plain hash aggregate (map-side
-    combined) that reads only those columns.  NaN and null group as equal.
+    Re-deliveries collapse to the copy with the smallest ``ingested_at``; one
+    aggregate keyed by ``flow_id`` (a single shuffle) that reads only the
+    wanted columns from the scan.
     """
     cols = [c for c in (cols if cols is not None else RECORD_COLUMNS) if c != "flow_id"]
-    keys = ["flow_id"] + [c for c in cols if c != "ingested_at"]
-    if "ingested_at" in cols:
-        out = records.groupBy(*keys).agg(F.min("ingested_at").alias("ingested_at"))
-    else:
-        out = records.select(*keys).distinct()
-    return out.select("flow_id", *cols)
+    values = [c for c in cols if c != "ingested_at"]
+    first = records.groupBy("flow_id").agg(
+        F.min("ingested_at").alias("ingested_at"),
+        *([F.min_by(F.struct(*values), "ingested_at").alias("_first")] if values else []),
+    )
+    return first.select("flow_id", *[F.col("ingested_at") if c == "ingested_at" else F.col("_first")[c].alias(c)
+                                     for c in cols])
 
 
 def dedup_flow_resends(records: DataFrame) -> DataFrame:
