@@ -67,7 +67,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     fields = F.split(F.col("clean"), ",", -1)
 
     def field(i: int) -> Column:
-        return F.try_element_at(fields, F.col(f"_p{i}"))
+        pos = F.col(f"_p{i}")
+        return F.when(pos > 0, F.try_element_at(fields, pos))
 
     all_ok = F.lit(True)
     first_bad = F.lit(None).cast("string")
