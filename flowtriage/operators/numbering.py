@@ -11,6 +11,7 @@ partition reaches a small broadcast table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,16 +26,23 @@ def _num_partitions(df: DataFrame) -> int:
 def number_rows(df: DataFrame, order: list[Column], name: str = "row_number",
                 start: int = 1, num_partitions: int | None = None) -> DataFrame:
     """Add ``name`` = start, start+1, ... following ``order`` (which must be a total order)."""
-    checkpoint_dir(df.sparkSession)  # fail early when no shared folder is configured
+    checkpoint_dir(df.sparkSession)  # make sure a shared checkpoint folder is registered
     n = num_partitions or _num_partitions(df)
+    # The range partitioner samples its input and the checkpoint writes it: keep the
+    # input so neither recomputes the upstream plan.
+    src = df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = (
-        df.repartitionByRange(n, *order)
+        src.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     # Reliable checkpoint: partition ids and positions stay fixed if a task is re-run.
-    ranged = ranged.checkpoint(eager=True)
+    ranged_ck = ranged.checkpoint(eager=True)
+    ranged.unpersist()
+    src.unpersist()
+    ranged = ranged_ck
     # monotonically_increasing_id puts the partition id in the upper 31 bits.
     ranged = ranged.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
     counts = ranged.groupBy("_pid").agg(F.count("*").alias("_n"))

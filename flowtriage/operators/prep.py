@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,8 +121,12 @@ def approx_impute_median(df: DataFrame, features: list[str] = FEATURES, accuracy
 
 
 def clean_flows(records: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """flow_id, label and the 19 features, non-finite values filled with exact medians."""
-    return impute_median(labelled_features(records, extra))
+    """flow_id, label and the 19 features, non-finite values filled with exact medians.
+
+    The one-row-per-flow table is kept (memory, spilling to disk) because the
+    median passes and the final fill all read it; the flows are shuffled once.
+    """
+    return impute_median(labelled_features(records, extra).persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def cleaning_report(records: DataFrame) -> DataFrame:
@@ -157,6 +162,7 @@ def drop_duplicate_rows(df: DataFrame, features: list[str] = FEATURES, id_col: s
 def cap_per_class(df: DataFrame, cap: int = DEFAULT_CAP, seed: int = DEFAULT_SEED,
                   label_col: str = "label", id_col: str = "flow_id") -> DataFrame:
     """Exactly ``min(class size, cap)`` rows per label, uniform without replacement, seeded."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     sizes = {r[label_col]: r["n"] for r in df.groupBy(label_col).agg(F.count("*").alias("n")).collect()}
     quotas = {lab: min(n, cap) for lab, n in sizes.items()}
     return df.where(draw_flag(df, id_col, label_col, quotas, seed, "cap"))
@@ -179,6 +185,7 @@ def test_quotas(sizes: dict, test_size: float = DEFAULT_TEST_SIZE) -> dict:
 def stratified_split(df: DataFrame, test_size: float = DEFAULT_TEST_SIZE, seed: int = DEFAULT_SEED,
                      label_col: str = "label", id_col: str = "flow_id") -> DataFrame:
     """Adds ``is_test``: a stratified, seeded hold-out of ceil(test_size x n) rows."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     sizes = {r[label_col]: r["n"] for r in df.groupBy(label_col).agg(F.count("*").alias("n")).collect()}
     quotas = test_quotas(sizes, test_size)
     return df.withColumn("is_test", draw_flag(df, id_col, label_col, quotas, seed, "split"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +22,7 @@ from flowtriage.functions import seeded_hash
 
 # Buckets per refinement pass, and the band size that is ranked directly.
 PASS_BUCKETS = 1024
-SMALL_BAND = 200_000
+SMALL_BAND = 20_000
 
 
 @dataclass
@@ -50,7 +51,8 @@ def column_order_statistics(df: DataFrame, cols: list[str], ranks: dict[int, lis
     ranks are the one or two middle positions (the median's operands).
     """
     spark = df.sparkSession
-    long = _long_form(df, cols)
+    # Every pass reads the same values: keep them (spilling to disk) for the passes.
+    long = _long_form(df, cols).persist(StorageLevel.MEMORY_AND_DISK)
     stats = long.groupBy("g").agg(F.count("*").alias("m"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
     by_g = {r["g"]: r for r in stats}
     targets: list[_Target] = []
@@ -66,6 +68,7 @@ def column_order_statistics(df: DataFrame, cols: list[str], ranks: dict[int, lis
         for k in wanted:
             targets.append(_Target(len(targets), g, k, float(r["lo"]), float(r["hi"]), 0, m))
     _refine(spark, long, targets)
+    long.unpersist()
     out: dict[str, tuple[int, dict[int, float]]] = {}
     for g, c in enumerate(cols):
         r = by_g.get(g)
@@ -196,7 +199,7 @@ def seeded_cutoffs(df: DataFrame, id_col: str, group_col: str, quotas: dict, see
         F.col(group_col).alias("_grp"),
         F.col(id_col).alias("_id"),
         _hash_with_tag(seed, _tag(tag), F.col(id_col)).alias("_h"),
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     cut: dict = {}
     active: dict = {}  # group -> (rank wanted within range, lo, hi)
     for g, q in quotas.items():
@@ -246,6 +249,7 @@ def seeded_cutoffs(df: DataFrame, id_col: str, group_col: str, quotas: dict, see
         first = False
         if band:
             cut.update(_rank_in_band(keyed, band))
+    keyed.unpersist()
     return cut
 
 
