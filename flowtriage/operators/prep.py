@@ -24,18 +24,16 @@ RECORD_COLUMNS = [f.name for f in FLOW_RECORD_SCHEMA.fields]
 def flows(records: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """One row per ``flow_id`` with the values of its earliest delivery.
 
-    Re-deliveries collapse to the copy with the smallest ``ingested_at``; one
-    aggregate keyed by ``flow_id`` (a single shuffle) that reads only the
-    wanted columns from the scan.
+    One shuffle keyed by ``flow_id``, sorted by ``ingested_at`` within each
+    flow; Spark applies the first-row limit on the map side before the
+    shuffle.  Only the wanted columns are read from the scan.
     """
+    from pyspark.sql import Window
+
     cols = [c for c in (cols if cols is not None else RECORD_COLUMNS) if c != "flow_id"]
-    values = [c for c in cols if c != "ingested_at"]
-    first = records.groupBy("flow_id").agg(
-        F.min("ingested_at").alias("ingested_at"),
-        *([F.min_by(F.struct(*values), "ingested_at").alias("_first")] if values else []),
-    )
-    return first.select("flow_id", *[F.col("ingested_at") if c == "ingested_at" else F.col("_first")[c].alias(c)
-                                     for c in cols])
+    keep = ["flow_id"] + (cols if "ingested_at" in cols else cols + ["ingested_at"])
+    first = F.row_number().over(Window.partitionBy("flow_id").orderBy("ingested_at"))
+    return records.select(*keep).withColumn("_rn", first).where(F.col("_rn") == 1).select("flow_id", *cols)
 
 
 def dedup_flow_resends(records: DataFrame) -> DataFrame:

@@ -43,17 +43,27 @@ def _long_form(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(F.inline(pairs)).where(F.col("v").isNotNull() & ~F.isnan("v"))
 
 
-def column_order_statistics(df: DataFrame, cols: list[str], ranks: dict[int, list[int]] | None = None,
-                            quantile: float | None = 0.5) -> dict[str, tuple[int, dict[int, float]]]:
+# Accuracy of the approximate quantile sketch that brackets a median before the exact passes.
+SKETCH_ACCURACY = 10_000
+
+
+def column_order_statistics(df: DataFrame, cols: list[str], ranks: dict[int, list[int]] | None = None
+                            ) -> dict[str, tuple[int, dict[int, float]]]:
     """Exact order statistics of each column over its non-null, non-NaN values.
 
     Returns ``{col: (m, {rank: value})}`` with 0-based ranks.  By default the
-    ranks are the one or two middle positions (the median's operands).
+    ranks are the one or two middle positions (the median's operands), and
+    the first pass also brackets them with an approximate-quantile sketch so
+    that usually a single counting pass is left before the exact ranking.
     """
     spark = df.sparkSession
     # Every pass reads the same values: keep them (spilling to disk) for the passes.
     long = _long_form(df, cols).persist(StorageLevel.MEMORY_AND_DISK)
-    stats = long.groupBy("g").agg(F.count("*").alias("m"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
+    margin = 3.0 / SKETCH_ACCURACY
+    aggs = [F.count("*").alias("m"), F.min("v").alias("lo"), F.max("v").alias("hi")]
+    if ranks is None:
+        aggs.append(F.percentile_approx("v", [0.5 - margin, 0.5 + margin], SKETCH_ACCURACY).alias("q"))
+    stats = long.groupBy("g").agg(*aggs).collect()
     by_g = {r["g"]: r for r in stats}
     targets: list[_Target] = []
     for g in range(len(cols)):
@@ -65,9 +75,14 @@ def column_order_statistics(df: DataFrame, cols: list[str], ranks: dict[int, lis
             wanted = sorted(set(ranks[g]))
         else:
             wanted = sorted({(m - 1) // 2, m // 2})
+        lo, hi = float(r["lo"]), float(r["hi"])
+        if ranks is None and r["q"] is not None:
+            lo, hi = float(r["q"][0]), float(r["q"][1])
         for k in wanted:
-            targets.append(_Target(len(targets), g, k, float(r["lo"]), float(r["hi"]), 0, m))
-    _refine(spark, long, targets)
+            # below/count are unknown (-1) until a counting pass over the range.
+            targets.append(_Target(len(targets), g, k, lo, hi, -1, -1))
+    full = {g: (float(r["lo"]), float(r["hi"])) for g, r in by_g.items()}
+    _refine(long, targets, full)
     long.unpersist()
     out: dict[str, tuple[int, dict[int, float]]] = {}
     for g, c in enumerate(cols):
@@ -77,39 +92,52 @@ def column_order_statistics(df: DataFrame, cols: list[str], ranks: dict[int, lis
     return out
 
 
-def _targets_frame(spark: SparkSession, targets: list[_Target]) -> DataFrame:
-    schema = T.StructType([
-        T.StructField("tid", T.IntegerType()), T.StructField("g", T.IntegerType()),
-        T.StructField("t_lo", T.DoubleType()), T.StructField("t_hi", T.DoubleType()),
-    ])
-    return spark.createDataFrame([(t.tid, t.group, t.lo, t.hi) for t in targets], schema)
-
+def _refine(long: DataFrame, targets: list[_Target], full: dict[int, tuple[float, float]]) -> None:
+    """Narrow each target's value range until it is one value or a small band, then rank the band.
 
-def _refine(spark: SparkSession, long: DataFrame, targets: list[_Target]) -> None:
-    for t in targets:
-        if t.lo == t.hi:
-            t.result = t.lo
+    A pass handles one range per column (targets that share a range share the
+    pass) with a literal CASE expression: values below the range count into
+    bucket -1, values inside fall into PASS_BUCKETS equal-width buckets.
+    """
     while True:
-        active = [t for t in targets if t.result is None and t.count > SMALL_BAND]
-        if not active:
+        pending = [t for t in targets if t.result is None and (t.count < 0 or t.count > SMALL_BAND)]
+        if not pending:
             break
-        # The target table holds one row per wanted rank: its size is fixed by the caller.
-        tf = F.broadcast(_targets_frame(spark, active))
-        width = F.col("t_hi") - F.col("t_lo")
-        bucket = F.least(F.floor((F.col("v") - F.col("t_lo")) / width * F.lit(PASS_BUCKETS)), F.lit(PASS_BUCKETS - 1))
+        ranges: dict[int, tuple[float, float]] = {}
+        for t in pending:
+            ranges.setdefault(t.group, (t.lo, t.hi))
+        v, g = F.col("v"), F.col("g")
+        bucket = F.lit(None).cast("int")
+        for gi, (lo, hi) in ranges.items():
+            width = (hi - lo) if hi > lo else 1.0
+            inside = F.least(F.floor((v - F.lit(lo)) / F.lit(width) * F.lit(PASS_BUCKETS)),
+                             F.lit(PASS_BUCKETS - 1)).cast("int")
+            b = F.when(v < F.lit(lo), F.lit(-1)).when(v <= F.lit(hi), inside)
+            bucket = F.when(g == F.lit(gi), b).otherwise(bucket)
         rows = (
-            long.join(tf, "g")
-            .where((F.col("v") >= F.col("t_lo")) & (F.col("v") <= F.col("t_hi")))
-            .groupBy("tid", bucket.cast("int").alias("b"))
+            long.where(g.isin(list(ranges)))
+            .select("g", "v", bucket.alias("b"))
+            .where(F.col("b").isNotNull())
+            .groupBy("g", "b")
             .agg(F.count("*").alias("n"), F.min("v").alias("b_lo"), F.max("v").alias("b_hi"))
             .collect()
         )
         per: dict[int, list] = {}
         for r in rows:
-            per.setdefault(r["tid"], []).append(r)
-        for t in active:
-            seen = t.below
-            for r in sorted(per.get(t.tid, []), key=lambda x: x["b"]):
+            per.setdefault(r["g"], []).append(r)
+        for t in pending:
+            if (t.lo, t.hi) != ranges[t.group]:
+                continue  # another range of this column went first; this one waits a pass
+            buckets = sorted(per.get(t.group, []), key=lambda x: x["b"])
+            below = sum(r["n"] for r in buckets if r["b"] < 0)
+            inside = [r for r in buckets if r["b"] >= 0]
+            if not (below <= t.k < below + sum(r["n"] for r in inside)):
+                # The sketch's bracket missed: start again from the whole column.
+                t.lo, t.hi = full[t.group]
+                t.below, t.count = -1, -1
+                continue
+            seen = below
+            for r in inside:
                 if seen + r["n"] > t.k:
                     t.lo, t.hi, t.below, t.count = float(r["b_lo"]), float(r["b_hi"]), seen, int(r["n"])
                     if t.lo == t.hi:
@@ -119,12 +147,11 @@ def _refine(spark: SparkSession, long: DataFrame, targets: list[_Target]) -> Non
     rest = [t for t in targets if t.result is None]
     if not rest:
         return
-    tf = F.broadcast(_targets_frame(spark, rest).withColumn(
-        "want", F.lit(0)))
-    want = {t.tid: t.k - t.below + 1 for t in rest}
+    spark = long.sparkSession
+    tf = F.broadcast(_targets_frame(spark, rest))
     want_col = F.lit(None).cast("long")
-    for tid, w in want.items():
-        want_col = F.when(F.col("tid") == tid, F.lit(w)).otherwise(want_col)
+    for t in rest:
+        want_col = F.when(F.col("tid") == t.tid, F.lit(t.k - t.below + 1)).otherwise(want_col)
     # Each band holds at most SMALL_BAND values, so ranking it in one task is bounded.
     band = (
         long.join(tf, "g")
@@ -132,17 +159,20 @@ def _refine(spark: SparkSession, long: DataFrame, targets: list[_Target]) -> Non
         .select("tid", "v")
     )
     w = Window.partitionBy("tid").orderBy("v")
-    picked = (
-        band.withColumn("rn", F.row_number().over(w))
-        .where(F.col("rn") == want_col)
-        .select("tid", "v")
-        .collect()
-    )
+    picked = band.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == want_col).select("tid", "v").collect()
     got = {r["tid"]: float(r["v"]) for r in picked}
     for t in rest:
         t.result = got.get(t.tid)
 
 
+def _targets_frame(spark: SparkSession, targets: list[_Target]) -> DataFrame:
+    schema = T.StructType([
+        T.StructField("tid", T.IntegerType()), T.StructField("g", T.IntegerType()),
+        T.StructField("t_lo", T.DoubleType()), T.StructField("t_hi", T.DoubleType()),
+    ])
+    return spark.createDataFrame([(t.tid, t.group, t.lo, t.hi) for t in targets], schema)
+
+
 def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
     """Exact median of each column (mean of the two middle values when even).
 

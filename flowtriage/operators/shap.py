@@ -43,6 +43,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROW_BLOCK = 1024
 CELL_BUDGET = 4_000_000
+# Largest per-leaf pattern table (leaves x 2^depth x depth doubles) shipped with a forest.
+TABLE_BUDGET = 8_000_000
 
 
 class LeafPaths:
@@ -101,9 +103,58 @@ class LeafPaths:
         self.w = w / 2.0
 
     def arrays(self) -> dict:
-        """Plain NumPy arrays and numbers, safe to broadcast."""
+        """Plain NumPy arrays and numbers, safe to broadcast (with the pattern table when it fits)."""
         keys = ("n_features", "n_trees", "value", "feat", "lo", "hi", "z", "real", "onehot", "t", "w")
-        return {k: getattr(self, k) for k in keys}
+        out = {k: getattr(self, k) for k in keys}
+        L, D = self.feat.shape
+        out["table"] = pattern_table(out) if L * (1 << D) * D <= TABLE_BUDGET else None
+        return out
+
+
+def _inside(p: dict, X: np.ndarray, a: int, b: int) -> np.ndarray:
+    """o[row, leaf, slot]: the row satisfies the leaf's merged condition on that slot's feature."""
+    lo, hi = p["lo"][a:b], p["hi"][a:b]
+    x = X[:, p["feat"][a:b]]  # (B, l, D)
+    with np.errstate(invalid="ignore"):
+        return (np.isneginf(lo) | ~(x <= lo)) & (np.isposinf(hi) | (x <= hi))
+
+
+def _contributions(p: dict, o: np.ndarray, a: int, b: int) -> np.ndarray:
+    """Per (row, leaf, slot) Shapley contribution of leaves a:b, given the indicators o."""
+    D = p["feat"].shape[1]
+    z = p["z"][a:b]
+    t = p["t"]
+    # factor[b, l, d, q] = z (1 - t) + o t
+    fac = z[None, :, :, None] * (1.0 - t) + o[:, :, :, None] * t
+    pre = np.ones_like(fac)
+    suf = np.ones_like(fac)
+    for d in range(1, D):
+        pre[:, :, d] = pre[:, :, d - 1] * fac[:, :, d - 1]
+    for d in range(D - 2, -1, -1):
+        suf[:, :, d] = suf[:, :, d + 1] * fac[:, :, d + 1]
+    integral = np.tensordot(pre * suf, p["w"], axes=([3], [0]))  # (B, l, D)
+    contrib = p["value"][a:b][None, :, None] * (o - z[None]) * integral
+    return np.where(p["real"][a:b][None], contrib, 0.0)
+
+
+def pattern_table(p: dict) -> np.ndarray:
+    """table[leaf, pattern, slot]: contributions for every 0/1 pattern of a leaf's indicators.
+
+    A row's contribution from a leaf depends only on which of the leaf's (at
+    most D) merged conditions it meets, so all 2^D cases are computed once.
+    Padding slots always hold (their condition is unbounded), so patterns
+    with a padding bit cleared are never looked up.
+    """
+    L, D = p["feat"].shape
+    P = 1 << D
+    bits = ((np.arange(P)[:, None] >> np.arange(D)[None, :]) & 1).astype(np.float64)  # (P, D)
+    table = np.empty((L, P, D))
+    step = max(1, CELL_BUDGET // max(1, P * D * len(p["t"])))
+    for a in range(0, L, step):
+        b = min(L, a + step)
+        o = np.broadcast_to(bits[:, None, :], (P, b - a, D))
+        table[a:b] = _contributions(p, o, a, b).transpose(1, 0, 2)
+    return table
 
 
 def shap_matrix(p: dict, X: np.ndarray) -> np.ndarray:
@@ -112,27 +163,21 @@ def shap_matrix(p: dict, X: np.ndarray) -> np.ndarray:
     L, D = p["feat"].shape
     Q = len(p["t"])
     phi = np.zeros((B, p["n_features"]))
+    table = p.get("table")
+    if table is not None:
+        weights = 1 << np.arange(D)
+        step = max(1, CELL_BUDGET // max(1, B * D))
+        for a in range(0, L, step):
+            b = min(L, a + step)
+            pattern = _inside(p, X, a, b).astype(np.int64) @ weights  # (B, l)
+            contrib = table[np.arange(a, b)[None, :], pattern]  # (B, l, D)
+            phi += contrib.reshape(B, -1) @ p["onehot"][a * D:b * D]
+        return phi / float(p["n_trees"])
     step = max(1, CELL_BUDGET // max(1, B * D * Q))
     for a in range(0, L, step):
         b = min(L, a + step)
-        feat, lo, hi, z = p["feat"][a:b], p["lo"][a:b], p["hi"][a:b], p["z"][a:b]
-        x = X[:, feat]  # (B, l, D)
-        with np.errstate(invalid="ignore"):
-            inside = (np.isneginf(lo) | ~(x <= lo)) & (np.isposinf(hi) | (x <= hi))
-        o = inside.astype(np.float64)
-        # factor[b, l, d, q] = z (1 - t) + o t
-        t = p["t"]
-        fac = z[None, :, :, None] * (1.0 - t) + o[:, :, :, None] * t
-        pre = np.ones_like(fac)
-        suf = np.ones_like(fac)
-        for d in range(1, D):
-            pre[:, :, d] = pre[:, :, d - 1] * fac[:, :, d - 1]
-        for d in range(D - 2, -1, -1):
-            suf[:, :, d] = suf[:, :, d + 1] * fac[:, :, d + 1]
-        integral = np.tensordot(pre * suf, p["w"], axes=([3], [0]))  # (B, l, D)
-        contrib = p["value"][a:b][None, :, None] * (o - z[None]) * integral
-        contrib = np.where(p["real"][a:b][None], contrib, 0.0)
-        phi += contrib.reshape(B, -1) @ p["onehot"][a * D:b * D]
+        o = _inside(p, X, a, b).astype(np.float64)
+        phi += _contributions(p, o, a, b).reshape(B, -1) @ p["onehot"][a * D:b * D]
     return phi / float(p["n_trees"])
 
 

@@ -263,3 +263,13 @@ def test_number_rows_is_gap_free_in_order(spark):
 
 def test_features_constant():
     assert len(FEATURES) == 19 and FEATURES[6] == "flow_bytes_per_s" and FEATURES[15] == "init_win_bytes_forward"
+
+
+def test_order_statistics_recover_from_a_missed_bracket(spark):
+    """A target whose starting range misses its rank is re-counted over the whole column."""
+    vals = [float(v) for v in range(100)]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    long = selection._long_form(df, ["x"])
+    t = selection._Target(0, 0, 50, 90.0, 95.0, -1, -1)
+    selection._refine(long, [t], {0: (0.0, 99.0)})
+    assert t.result == 50.0
