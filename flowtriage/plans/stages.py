@@ -9,7 +9,9 @@ starts at the first missing one.
 
 from __future__ import annotations
 
+import hashlib
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from flowtriage.operators import metrics, prep, scoring
 from flowtriage.plans import audit, drift, explain, preparation, robustness
 from flowtriage.plans.context import Inputs
-from flowtriage.session import work_dir
+from flowtriage.session import checkpoint_dir, work_dir
 from flowtriage.sources import csv_lines
 from flowtriage.streaming.common import path_exists
 
@@ -122,11 +124,40 @@ def run_triage(spark: SparkSession, base: str, out: str, resume: bool = False) -
     return spark.createDataFrame(rows, "stage string, status string, seconds double, output string")
 
 
+def _runs_folder(spark: SparkSession, base: str) -> str:
+    key = hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_dir(spark)}/flowtriage/triage-runs/{key}"
+
+
+def _record_run(spark: SparkSession, base: str, out: str) -> None:
+    """Leave a pointer to this run's folder, one record per run, so a later resume can find it."""
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    spark.createDataFrame([(stamp, out)], "started string, output string").coalesce(1).write.json(
+        f"{_runs_folder(spark, base)}/run={stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def _latest_run(spark: SparkSession, base: str) -> str | None:
+    folder = _runs_folder(spark, base)
+    if not path_exists(spark, folder):
+        return None
+    row = spark.read.json(folder).orderBy(F.col("started").desc(), F.col("run").desc()).select("output").first()
+    return None if row is None else row["output"]
+
+
 def triage_end_to_end(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """All seven stages from raw flows to the audit record, stopping at the first failure."""
-    return run_triage(spark, base, out or work_dir(spark, "triage"))
+    out = out or work_dir(spark, "triage")
+    _record_run(spark, base, out)
+    return run_triage(spark, base, out)
 
 
 def resume_triage_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Restart a triage run from its first stage without outputs, reusing the rest."""
-    return run_triage(spark, base, out or work_dir(spark, "triage"), resume=True)
+    """Restart a triage run from its first stage without outputs, reusing the rest.
+
+    Without ``out`` the most recent run over the same tables is resumed (a new
+    run is started when there is none).
+    """
+    out = out or _latest_run(spark, base)
+    if out is None:
+        return triage_end_to_end(spark, base)
+    return run_triage(spark, base, out, resume=True)
