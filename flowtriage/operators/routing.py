@@ -17,11 +17,15 @@ ALERT_COLUMNS = ["flow_id", "model_version", "scored_at", "received_at", "threat
 
 
 def latest_scores(alerts: DataFrame) -> DataFrame:
-    """One row per alert_id: the row with the greatest scored_at (copies count once)."""
-    latest = alerts.groupBy("alert_id").agg(
-        F.max_by(F.struct(*ALERT_COLUMNS), "scored_at").alias("r")
-    )
-    return latest.select("alert_id", *[F.col("r")[c].alias(c) for c in ALERT_COLUMNS])
+    """One row per alert_id: the row with the greatest scored_at (copies count once).
+
+    One shuffle keyed by alert_id; the first-row limit runs on the map side too.
+    """
+    from pyspark.sql import Window
+
+    latest = F.row_number().over(Window.partitionBy("alert_id").orderBy(F.col("scored_at").desc()))
+    return (alerts.select("alert_id", *ALERT_COLUMNS).withColumn("_rn", latest)
+            .where(F.col("_rn") == 1).select("alert_id", *ALERT_COLUMNS))
 
 
 def route_scores(alerts_latest: DataFrame, high: float = HIGH_THRESHOLD, low: float = LOW_THRESHOLD) -> DataFrame:

@@ -24,6 +24,8 @@ from flowtriage.schema import column_name
 # The per-tree check runs on executors; ship it by value so they need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Largest tree checked row by row: a binary tree of depth 20 has at most 2^21 - 1 nodes.
+MAX_TREE_NODES = (1 << 21) - 1
 # A forest larger than this many nodes is refused rather than collected.
 MAX_MODEL_NODES = 5_000_000
 
@@ -133,7 +135,14 @@ def validate_model_nodes(nodes: DataFrame, registry: DataFrame) -> DataFrame:
     one place.
     """
     cols = ["model_version", "tree_id", "node_id", "feature", "threshold", "left_child", "right_child"]
-    per_tree = nodes.select(*cols).groupBy("model_version", "tree_id").applyInPandas(check_tree, TREE_CHECK_SCHEMA)
+    key = ["model_version", "tree_id"]
+    sizes = nodes.groupBy(*key).agg(F.count("*").alias("_n"))
+    # A tree larger than any valid tree of the allowed depth is invalid without being gathered.
+    oversized = sizes.where(F.col("_n") > MAX_TREE_NODES).select(
+        *key, F.col("_n").alias("n_nodes"), F.lit(None).cast("long").alias("n_leaves"),
+        F.lit(None).cast("int").alias("depth"), F.lit(False).alias("tree_valid"))
+    bounded = nodes.select(*cols).join(sizes.where(F.col("_n") <= MAX_TREE_NODES).select(*key), key, "left_semi")
+    per_tree = bounded.groupBy(*key).applyInPandas(check_tree, TREE_CHECK_SCHEMA).unionByName(oversized)
     per_model = per_tree.groupBy("model_version").agg(
         F.count("*").cast("int").alias("n_trees"),
         F.sum("n_nodes").cast("long").alias("n_nodes"),
