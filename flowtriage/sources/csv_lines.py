@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from flowtriage.schema import CSV_LABEL_HEADER, FEATURE_DISPLAY_NAMES, FEATURES
 
-# Header lists up to this many files are broadcast to the line table; larger ones are joined by shuffle.
-BROADCAST_HEADER_FILES = 200_000
-
 NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 INFINITY = r"^(?i)-?(inf|infinity)$"
 NAN = r"^(?i)nan$"
@@ -47,7 +44,6 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     status is 'good', 'skipped' or 'quarantined'.
     """
-    spark = lines.sparkSession
     text = lines.select("file_name", "line_no", F.col("line"), _strip(F.col("line")).alias("clean"))
     names = F.transform(F.split(F.col("clean"), ",", -1), lambda x: F.trim(x))
     wanted = FEATURE_DISPLAY_NAMES + [CSV_LABEL_HEADER]
@@ -61,29 +57,35 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     for i in range(len(wanted)):
         header_ok = header_ok & (F.col(f"_p{i}") > 0)
     headers = headers.withColumn("header_ok", header_ok)
-    n_files = headers.count()
-    side = F.broadcast(headers) if n_files <= BROADCAST_HEADER_FILES else headers
-    data = text.where(F.col("line_no") > 1).join(side, "file_name", "left")
-    fields = F.split(F.col("clean"), ",", -1)
-
-    def field(i: int) -> Column:
-        pos = F.col(f"_p{i}")
-        return F.when(pos > 0, F.try_element_at(fields, pos))
-
-    all_ok = F.lit(True)
-    first_bad = F.lit(None).cast("string")
-    for i in reversed(range(len(FEATURES))):
-        ok = F.coalesce(_field_ok(field(i)), F.lit(False))
-        all_ok = all_ok & ok
-        first_bad = F.when(~ok, F.lit(f"bad value in {FEATURE_DISPLAY_NAMES[i]}")).otherwise(first_bad)
+    # One header row per file.  Adaptive execution broadcasts it when its measured size is
+    # below the broadcast threshold, and otherwise shuffles it, splitting a file that holds
+    # a large share of all lines across tasks (skew join).
+    data = text.where(F.col("line_no") > 1).join(headers, "file_name", "left")
+    n_feat = len(FEATURES)
+    keep = ["file_name", "line_no", "line", "clean", "header_text", "n_fields", "header_ok"]
+    # Staged projections keep each generated method small: split once, then pick each
+    # wanted field by its header position, then check the picked fields.
+    split = data.select(*keep, *[f"_p{i}" for i in range(len(wanted))],
+                        F.split(F.col("clean"), ",", -1).alias("_fields"))
+    picked = split.select(
+        *keep, F.size("_fields").alias("_nf"),
+        *[F.when(F.col(f"_p{i}") > 0, F.try_element_at(F.col("_fields"), F.col(f"_p{i}"))).alias(f"_f{i}")
+          for i in range(len(wanted))],
+    )
+    checked = picked.select(
+        *keep, "_nf", *[f"_f{i}" for i in range(len(wanted))],
+        F.array(*[F.coalesce(_field_ok(F.col(f"_f{i}")), F.lit(False)) for i in range(n_feat)]).alias("_oks"),
+    )
+    first_bad = F.array_position(F.col("_oks"), False)
+    names = F.array(*[F.lit(n) for n in FEATURE_DISPLAY_NAMES])
     skipped = (F.col("clean") == "") | (F.col("clean") == F.col("header_text"))
-    count_ok = F.size(fields) == F.col("n_fields")
+    count_ok = F.col("_nf") == F.col("n_fields")
     status = (
         F.when(F.col("header_text").isNull(), F.lit("quarantined"))
         .when(skipped, F.lit("skipped"))
         .when(~F.col("header_ok"), F.lit("quarantined"))
         .when(~count_ok, F.lit("quarantined"))
-        .when(~all_ok, F.lit("quarantined"))
+        .when(first_bad > 0, F.lit("quarantined"))
         .otherwise(F.lit("good"))
     )
     reason = (
@@ -91,14 +93,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(skipped, F.lit(None))
         .when(~F.col("header_ok"), F.lit("header lacks a required column"))
         .when(~count_ok, F.concat(F.lit("expected "), F.col("n_fields").cast("string"), F.lit(" fields, found "),
-                                  F.size(fields).cast("string")))
-        .otherwise(first_bad)
+                                  F.col("_nf").cast("string")))
+        .when(first_bad > 0, F.concat(F.lit("bad value in "), F.element_at(names, first_bad.cast("int"))))
     )
-    label_pos = len(FEATURES)
-    label = field(label_pos)
-    return data.select(
+    label = F.col(f"_f{n_feat}")
+    return checked.select(
         "file_name", "line_no", "line", status.alias("status"), reason.alias("reason"),
-        *[_field_value(field(i)).alias(c) for i, c in enumerate(FEATURES)],
+        *[_field_value(F.col(f"_f{i}")).alias(c) for i, c in enumerate(FEATURES)],
         F.when(label == "", F.lit(None)).otherwise(label).alias("raw_label"),
     )
 
