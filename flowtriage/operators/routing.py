@@ -95,12 +95,19 @@ def routing_summary(labelled: DataFrame, high: float = HIGH_THRESHOLD, low: floa
     return labelled.agg(*_summary_aggs(high, low)).select(*_summary_select([], high, low))
 
 
+def routing_summary_by(labelled: DataFrame, by: list[str], high: float = HIGH_THRESHOLD,
+                       low: float = LOW_THRESHOLD) -> DataFrame:
+    """The routing summary per group.  Partial aggregation collapses each group on the map
+    side first, so a group that holds most alerts (a busy sensor, a busy day) costs one row
+    per task in the shuffle."""
+    return labelled.groupBy(*by).agg(*_summary_aggs(high, low)).select(
+        *_summary_select(by, high, low, with_thresholds=False))
+
+
 def routing_summary_by_day(labelled: DataFrame, time_col: str = "scored_at", high: float = HIGH_THRESHOLD,
                            low: float = LOW_THRESHOLD) -> DataFrame:
     by_day = labelled.withColumn("scored_date", F.to_date(F.col(time_col)))
-    return by_day.groupBy("scored_date").agg(*_summary_aggs(high, low)).select(
-        *_summary_select(["scored_date"], high, low, with_thresholds=False)
-    )
+    return routing_summary_by(by_day, ["scored_date"], high, low)
 
 
 def auto_decision_accuracy(labelled: DataFrame) -> DataFrame:

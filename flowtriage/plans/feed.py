@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtriage.functions import binary_label
 from flowtriage.operators import explain, metrics, prep, routing, shap
 from flowtriage.operators.scoring import predicted_label
 from flowtriage.plans.context import Inputs
@@ -46,6 +47,19 @@ def routing_summary_by_day(spark: SparkSession, base: str) -> DataFrame:
     return routing.routing_summary_by_day(labelled_feed(Inputs(spark, base)))
 
 
+def routing_by_sensor(spark: SparkSession, base: str) -> DataFrame:
+    """The routing summary per sensor that saw the flow (null for alerts whose flow is absent).
+
+    Shows which sensors' traffic the model handles badly: a sensor whose
+    automatic decisions are often wrong, or whose alerts mostly need review.
+    """
+    inp = Inputs(spark, base)
+    f = prep.flows(inp.records, ["sensor_id", "raw_label"]).select(
+        "flow_id", "sensor_id", binary_label("raw_label").alias("true_label"))
+    labelled = routed_feed(inp).join(f, "flow_id", "left")
+    return routing.routing_summary_by(labelled, ["sensor_id"])
+
+
 def approx_score_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate quantiles of the latest scores per model."""
     return routing.approx_score_quantiles(routing.latest_scores(Inputs(spark, base).alerts))

@@ -113,3 +113,13 @@ SELECT c.model_version, n, tp, fp, tn, fn,
   a.auc
 FROM c LEFT JOIN auc a USING (model_version)
 """
+
+ROUTING_BY_SENSOR_SQL = f"""
+WITH {FEED_CTES},
+sensors AS (
+  SELECT flow_id, sensor_id FROM flow_records
+  QUALIFY row_number() OVER (PARTITION BY flow_id ORDER BY ingested_at) = 1
+)
+SELECT s.sensor_id, {_SUMMARY.format(thresholds="")}
+FROM labelled l LEFT JOIN sensors s USING (flow_id) GROUP BY s.sensor_id
+"""
