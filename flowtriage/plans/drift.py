@@ -11,6 +11,9 @@ from flowtriage.plans.robustness import write_json
 from flowtriage.schema import FEATURES, RETRAIN_RECALL_THRESHOLD
 from flowtriage.session import work_dir
 
+# Column order of the per-period and per-day quality tables.
+QUALITY_COLUMNS = ["accuracy", "recall_malicious", "precision_malicious", "f1_malicious"]
+
 
 def drift_schedule(spark: SparkSession, base: str) -> DataFrame:
     """Per period and target feature, the staggered drift intensity."""
@@ -35,7 +38,7 @@ def apply_drift(spark: SparkSession, base: str) -> DataFrame:
 def _period_metrics(inp: Inputs) -> DataFrame:
     scored = scoring.score(_drifted(inp), inp.active)
     return metrics.binary_metrics(scored, ["period", "position", "drift_level"], rounded=3).select(
-        "period", "position", "drift_level", *metrics.METRIC_COLUMNS)
+        "period", "position", "drift_level", *QUALITY_COLUMNS)
 
 
 def period_metrics(spark: SparkSession, base: str) -> DataFrame:
@@ -68,7 +71,7 @@ def metrics_by_capture_day(spark: SparkSession, base: str,
     m = metrics.binary_metrics(scored, ["capture_date"], rounded=3)
     return m.select(
         "capture_date", F.col("n").alias("n_flows"), (F.col("tp") + F.col("fn")).cast("long").alias("n_malicious"),
-        *metrics.METRIC_COLUMNS, (F.col("recall_malicious") < threshold).alias("retrain_flag"),
+        *QUALITY_COLUMNS, (F.col("recall_malicious") < threshold).alias("retrain_flag"),
     )
 
 
