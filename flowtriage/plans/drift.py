@@ -51,10 +51,13 @@ def retrain_triggers(spark: SparkSession, base: str, threshold: float = RETRAIN_
     return drift.retrain_triggers(_period_metrics(Inputs(spark, base)), threshold)
 
 
-def drift_report(spark: SparkSession, base: str) -> DataFrame:
-    """The nested drift report in period order."""
+def drift_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The nested drift report in period order, also written as JSON to ``out``."""
     inp = Inputs(spark, base)
-    return drift.drift_report(inp.targets(), _period_metrics(inp))
+    out = out or work_dir(spark, "drift-report")
+    report = drift.drift_report(inp.targets(), _period_metrics(inp))
+    write_json(report, f"{out}/drift_report")
+    return spark.read.schema(report.schema).json(f"{out}/drift_report")
 
 
 def drift_series(spark: SparkSession, base: str) -> DataFrame:
@@ -85,4 +88,5 @@ def drift_monitoring(spark: SparkSession, base: str, out: str | None = None,
     pm = spark.read.parquet(f"{out}/period_metrics")
     write_json(drift.drift_report(inp.targets(), pm), f"{out}/drift_report")
     drift.drift_series(pm).write.mode("overwrite").parquet(f"{out}/drift_series")
+    drift.retrain_triggers(pm, threshold).write.mode("overwrite").json(f"{out}/retrain_triggers")
     return pm.withColumn("retrain", F.col("recall_malicious") < threshold)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowtriage.operators import explain, scoring, shap
 from flowtriage.plans.context import Inputs
+from flowtriage.session import work_dir
 
 
 def _explained(inp: Inputs) -> DataFrame:
@@ -84,11 +85,12 @@ def reason_frequency(spark: SparkSession, base: str) -> DataFrame:
 def explain_predictions(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Stage three: score all clean flows with the active model and attach explanations.
 
-    With ``out`` the explained table is written there and read back.
+    The explained table and the three highest-scored alerts are written to
+    ``out`` (a fresh folder in the shared checkpoint location by default).
     """
     inp = Inputs(spark, base)
-    df = explained_flows(inp)
-    if out is not None:
-        df.write.mode("overwrite").parquet(f"{out}/explained")
-        df = spark.read.parquet(f"{out}/explained")
+    out = out or work_dir(spark, "explain")
+    explained_flows(inp).write.mode("overwrite").parquet(f"{out}/explained")
+    df = spark.read.parquet(f"{out}/explained")
+    explain.top_alerts(df, 3).write.mode("overwrite").json(f"{out}/top_alerts")
     return df

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowtriage.operators import prep
 from flowtriage.plans.context import Inputs
 from flowtriage.schema import DEFAULT_CAP, DEFAULT_SEED, FEATURES
+from flowtriage.session import work_dir
 
 
 def dedup_flow_resends(spark: SparkSession, base: str) -> DataFrame:
@@ -78,18 +79,17 @@ def ingest_flows(spark: SparkSession, base: str, cap: int = DEFAULT_CAP, seed: i
                  out: str | None = None) -> DataFrame:
     """Stage one: raw records to the processed table (label, cap, clean, median fill, dedup).
 
-    With ``out`` the processed table is written there (overwriting) together
-    with a one-row cleaning report.
+    The processed table is written to ``out`` (overwriting; a fresh folder in
+    the shared checkpoint location by default) with a one-row cleaning report.
     """
     inp = Inputs(spark, base)
+    out = out or work_dir(spark, "ingest")
     drawn = prep.cap_per_class(prep.labelled_features(inp.records), cap, seed)
     processed = prep.drop_duplicate_rows(prep.impute_median(drawn))
-    if out is not None:
-        report = ingest_report(drawn, processed)
-        processed.write.mode("overwrite").parquet(f"{out}/processed")
-        report.write.mode("overwrite").json(f"{out}/cleaning_report")
-        processed = spark.read.parquet(f"{out}/processed")
-    return processed
+    report = ingest_report(drawn, processed)
+    processed.write.mode("overwrite").parquet(f"{out}/processed")
+    report.write.mode("overwrite").json(f"{out}/cleaning_report")
+    return spark.read.parquet(f"{out}/processed")
 
 
 def ingest_report(drawn: DataFrame, processed: DataFrame) -> DataFrame:

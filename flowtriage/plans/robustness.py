@@ -135,16 +135,16 @@ def robustness_report(spark: SparkSession, base: str, out: str | None = None,
                       params: dict | None = None) -> DataFrame:
     """One row: attacked features, evasion sweep and poisoning sweep.
 
-    With ``out`` the report is also written there as JSON, nulls kept.
+    The report is also written to ``out`` as JSON with nulls kept (a fresh
+    folder in the shared checkpoint location by default).
     """
     inp = Inputs(spark, base)
+    out = out or work_dir(spark, "robustness")
     targets = inp.targets()
     ev = evasion_sweep(spark, base)
-    po = poisoning_sweep(spark, base, out=f"{out}/models" if out else None, params=params)
-    report = nest_report(targets, ev, po)
-    if out is not None:
-        write_json(report, f"{out}/robustness_report")
-    return report
+    po = poisoning_sweep(spark, base, out=f"{out}/models", params=params)
+    write_json(nest_report(targets, ev, po), f"{out}/robustness_report")
+    return spark.read.schema(nest_report(targets, ev, po).schema).json(f"{out}/robustness_report")
 
 
 def nest_report(targets, evasion: DataFrame, poisoning: DataFrame) -> DataFrame:

@@ -27,12 +27,12 @@ from flowtriage.streaming.common import path_exists
 def ingest_flow_csv(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Typed flow rows from raw CSV export lines; bad lines quarantined with a reason.
 
-    With ``out``: the typed table, the quarantine and per-file line counts are written there.
+    The typed table, the quarantine and per-file line counts are written to ``out``
+    (a fresh folder in the shared checkpoint location by default).
     """
     inp = Inputs(spark, base)
+    out = out or work_dir(spark, "flow-csv")
     classified = csv_lines.classify_lines(inp.csv_lines)
-    if out is None:
-        return csv_lines.parse_flow_csv(inp.csv_lines)
     classified.write.mode("overwrite").parquet(f"{out}/classified")
     c = spark.read.parquet(f"{out}/classified")
     good = c.where(F.col("status") == "good").select("file_name", F.col("line_no").cast("int"),

@@ -32,8 +32,19 @@ def model_nodes(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "model_nodes")
 
 
+RUN_REPORT_SCHEMA = (
+    "report_id bigint, kind string, model_version string, generated_at timestamp, body string"
+)
+
+
 def run_reports(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "run_reports")
+    """Saved run reports; when none were saved yet, an empty table (no rows, no error)."""
+    path = table_path(base, "run_reports")
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return spark.createDataFrame([], RUN_REPORT_SCHEMA)
+    return spark.read.parquet(path)
 
 
 def flow_csv_lines(spark: SparkSession, base: str) -> DataFrame:
