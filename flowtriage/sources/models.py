@@ -128,7 +128,7 @@ def check_tree(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def validate_model_nodes(nodes: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per registry model: tree, node and leaf counts, depth, invalid trees and a verdict.
+    """Per registry model: tree, node and leaf counts, depth, invalid trees and a validity flag.
 
     Each tree is checked as one group (a tree holds at most 2^(depth+1)
     nodes), so trees are validated in parallel and no model is gathered in
