@@ -43,8 +43,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROW_BLOCK = 1024
 CELL_BUDGET = 4_000_000
-# Largest per-leaf pattern table (leaves x 2^depth x depth doubles) shipped with a forest.
-TABLE_BUDGET = 8_000_000
+# Largest per-leaf pattern table (leaves x 2^depth x depth doubles, 16 MB) broadcast with a
+# forest; deeper or larger forests use the direct quadrature per row instead.
+TABLE_BUDGET = 2_000_000
 
 
 class LeafPaths:

@@ -39,3 +39,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_dir(spark)}/flowtriage/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def release_cached(spark: SparkSession) -> None:
+    """Drop the inputs that multi-pass jobs keep persisted (deduplicated flows, long-form values).
+
+    Jobs persist what several of their passes read so the source is shuffled
+    once; in a long-running session call this between unrelated jobs.
+    """
+    spark.catalog.clearCache()
