@@ -18,7 +18,7 @@ from flowtriage.functions import route
 from flowtriage.schema import ALERT_SCORE_SCHEMA
 from flowtriage.session import work_dir
 from flowtriage.sources.tables import table_path
-from flowtriage.streaming.common import path_exists, read_stream, run_available
+from flowtriage.streaming.common import compact_keyed, keyed_current, read_stream, run_available
 
 ROW = ["flow_id", "model_version", "scored_at", "threat_score"]
 
@@ -39,46 +39,17 @@ def make_upsert_writer(sink: str):
 COLS = ROW + ["routing_decision"]
 
 
-def _snapshots(sink: str) -> str:
-    return f"{sink.rstrip('/')}_snapshots"
-
-
-def _latest_snapshot(spark: SparkSession, sink: str) -> int | None:
-    folder = _snapshots(sink)
-    if not path_exists(spark, folder):
-        return None
-    row = spark.read.parquet(folder).agg(F.max("upto").alias("b")).first()
-    return None if row is None or row["b"] is None else int(row["b"])
-
-
 def keyed_view(spark: SparkSession, sink: str) -> DataFrame:
     """The sink as a table keyed by alert_id: each alert's row from its latest batch.
 
-    Reads the newest snapshot (if any) and only the change-log batches after
-    it, so a compacted sink is read in time proportional to recent changes.
+    Reads the newest snapshot (if any) and only the batches after it.
     """
-    upto = _latest_snapshot(spark, sink)
-    log = spark.read.option("basePath", sink).parquet(sink)
-    if upto is not None:
-        snap = spark.read.parquet(f"{_snapshots(sink)}/upto={upto}").withColumn("batch_id", F.lit(upto))
-        log = log.where(F.col("batch_id") > upto).select("alert_id", *COLS, "batch_id").unionByName(
-            snap.select("alert_id", *COLS, "batch_id"))
-    latest = log.groupBy("alert_id").agg(F.max_by(F.struct(*COLS), "batch_id").alias("r"))
-    return latest.select("alert_id", *[F.col("r")[c].alias(c) for c in COLS])
+    return keyed_current(spark, sink, ["alert_id"], COLS)
 
 
 def compact(spark: SparkSession, sink: str) -> int | None:
-    """Write the keyed view up to the newest committed batch as a snapshot; returns that batch id.
-
-    The change log is left in place; readers switch to snapshot + later batches.
-    """
-    log = spark.read.option("basePath", sink).parquet(sink)
-    top = log.agg(F.max("batch_id").alias("b")).first()["b"]
-    if top is None:
-        return None
-    view = keyed_view(spark, sink)
-    view.write.mode("overwrite").parquet(f"{_snapshots(sink)}/upto={int(top)}")
-    return int(top)
+    """Snapshot the keyed table up to the newest batch; returns that batch id."""
+    return compact_keyed(spark, sink, ["alert_id"], COLS)
 
 
 def stream_route_alerts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

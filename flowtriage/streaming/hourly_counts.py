@@ -18,7 +18,7 @@ from flowtriage.schema import ALERT_SCORE_SCHEMA
 from flowtriage.session import work_dir
 from flowtriage.sources.tables import table_path
 from flowtriage.streaming.alert_routing import make_upsert_writer
-from flowtriage.streaming.common import read_stream, run_available
+from flowtriage.streaming.common import compact_keyed, keyed_current, read_stream, run_available
 
 # Rows may arrive up to four days after they were scored; keep state a day longer.
 LATENESS = "5 days"
@@ -35,11 +35,18 @@ def hourly_counts(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
     return counts.select(F.col("window.start").alias("window_start"), "routing_decision", "n_decisions")
 
 
+KEYS = ["window_start", "routing_decision"]
+
+
 def current_counts(spark: SparkSession, sink: str) -> DataFrame:
-    log = spark.read.option("basePath", sink).parquet(sink)
-    latest = log.groupBy("window_start", "routing_decision").agg(
-        F.max_by("n_decisions", "batch_id").alias("n_decisions"))
-    return latest.select("window_start", "routing_decision", F.col("n_decisions").cast("long"))
+    """Each (hour, route) count from its latest batch (newest snapshot plus later batches)."""
+    cur = keyed_current(spark, sink, KEYS, ["n_decisions"])
+    return cur.select(*KEYS, F.col("n_decisions").cast("long"))
+
+
+def compact(spark: SparkSession, sink: str) -> int | None:
+    """Snapshot the current counts up to the newest batch."""
+    return compact_keyed(spark, sink, KEYS, ["n_decisions"])
 
 
 def stream_hourly_route_counts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
