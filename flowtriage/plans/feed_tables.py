@@ -56,15 +56,39 @@ def upsert_batch(alerts: DataFrame, root: str, k: int, days: int = 1) -> None:
     _commit(spark, root, k)
 
 
+def _snapshot_upto(spark: SparkSession, root: str) -> int | None:
+    if not path_exists(spark, f"{root}/snapshots"):
+        return None
+    top = spark.read.parquet(f"{root}/snapshots").agg(F.max("upto")).first()[0]
+    return None if top is None else int(top)
+
+
 def current_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """The keyed table: per alert, the row with the greatest scored_at over committed batches."""
+    """The keyed table: per alert, the row with the greatest scored_at over committed batches.
+
+    With a snapshot (see ``compact_current_alerts``) only the batches after it are read.
+    """
+    # One commit record per batch: a small table.
     commits = spark.read.json(f"{root}/commits").select(F.col("batch").cast("long").alias("batch"))
     data = spark.read.option("basePath", f"{root}/data").parquet(f"{root}/data").join(
-        F.broadcast(commits), "batch", "left_semi")
+        F.broadcast(commits), "batch", "left_semi").select("alert_id", *ROW, "batch")
+    upto = _snapshot_upto(spark, root)
+    if upto is not None:
+        snap = spark.read.parquet(f"{root}/snapshots/upto={upto}").withColumn("batch", F.lit(upto).cast("long"))
+        data = data.where(F.col("batch") > upto).unionByName(snap.select("alert_id", *ROW, "batch"))
     latest = data.groupBy("alert_id").agg(F.max_by(F.struct(*ROW), "scored_at").alias("r"))
     return latest.select("alert_id", *[F.col("r")[c].alias(c) for c in ROW])
 
 
+def compact_current_alerts(spark: SparkSession, root: str) -> int | None:
+    """Snapshot the current-alert table up to the newest committed batch (batches are kept)."""
+    top = spark.read.json(f"{root}/commits").agg(F.max("batch")).first()[0]
+    if top is None:
+        return None
+    current_alerts(spark, root).write.mode("overwrite").parquet(f"{root}/snapshots/upto={int(top)}")
+    return int(top)
+
+
 def upsert_alert_scores(spark: SparkSession, base: str, out: str | None = None, days: int = 7) -> DataFrame:
     """Merge the feed batch by batch into the current-alert table and return it."""
     inp = Inputs(spark, base)
