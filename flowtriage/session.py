@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -41,6 +41,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/flowtriage/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in a fresh shared folder, and read back.
+
+    Later passes read the written rows, so each call works on the tables as they
+    are now and a lost executor costs one task, not the whole lineage.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def release_cached(spark: SparkSession) -> None:
     """Drop the inputs that multi-pass jobs keep persisted (deduplicated flows, long-form values).
 
