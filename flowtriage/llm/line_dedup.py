@@ -19,9 +19,9 @@ from flowtriage.sources.tables import read_table
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 #: Shorter lines (in code points, stripped) are too common to be copies.
 LEAST_CHARS = 10
-#: A line found more often is settled by a combined minimum instead of one sorted run.
-#: There are at most (all lines / HOT_ROWS) of them.
-HOT_ROWS = 100_000
+#: A line that makes up more of all lines is settled by a combined minimum instead of one
+#: sorted run. There are at most 1 / HOT_SHARE of them.
+HOT_SHARE = 0.001
 LAST_ID = 2**63 - 1
 
 
@@ -43,7 +43,7 @@ def _document(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def keep_runs(docs: DataFrame, id_col: str, text_col: str, least_chars: int = LEAST_CHARS,
-              hot_rows: int = HOT_ROWS) -> DataFrame:
+              hot_share: float = HOT_SHARE) -> DataFrame:
     """(doc, version, runs) of each document that loses lines; runs: (start from 1, length) to keep."""
     key = ascii_lower(F.btrim(F.col("line"), F.lit(WHITE_SPACE)))
     keys = stored(
@@ -52,7 +52,7 @@ def keep_runs(docs: DataFrame, id_col: str, text_col: str, least_chars: int = LE
         .select("doc", "version", "at", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")),
         "line-keys")
     hot = (keys.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("first_doc"))
-           .filter(F.col("n") > hot_rows).drop("n"))
+           .filter(F.col("n") > hot_share * keys.count()).drop("n"))
     marked = keys.join(F.broadcast(hot), ["h1", "h2"], "left")
     run = Window.partitionBy("h1", "h2").orderBy("doc", "at").rowsBetween(Window.unboundedPreceding, 0)
     parts = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -69,7 +69,7 @@ def keep_runs(docs: DataFrame, id_col: str, text_col: str, least_chars: int = LE
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        least_chars: int = LEAST_CHARS, hot_rows: int = HOT_ROWS) -> DataFrame:
+                        least_chars: int = LEAST_CHARS, hot_share: float = HOT_SHARE) -> DataFrame:
     """``row`` (the input row whole), ``lines``, ``kept`` (arrays) of every document.
 
     Lines are equal if they agree after stripping white space and lower-casing A to Z.
@@ -78,7 +78,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     empty text is one empty line. Equal rows are all returned and treated alike.
     """
     # Runs are far smaller than texts, so they build the hash table and texts aren't sorted.
-    runs = keep_runs(docs, id_col, text_col, least_chars, hot_rows).hint("shuffle_hash")
+    runs = keep_runs(docs, id_col, text_col, least_chars, hot_share).hint("shuffle_hash")
     kept = F.when(F.col("runs").isNull(), F.col("lines")).otherwise(
         F.expr("flatten(transform(runs, r -> slice(lines, r.start, r.length)))"))
     return (_document(docs, id_col, text_col).drop("text").join(runs, ["doc", "version"], "left")
