@@ -31,6 +31,7 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 #: Words whose ids a worker keeps at hand; beyond that it starts afresh.
 MEMO_WORDS = 700_000
+MARKS = ".,;:!?$%&*#"
 
 
 class WordEncoder:
@@ -53,9 +54,13 @@ class WordEncoder:
         words = text.replace("\n", " ").split(" ")
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
-        if new := list(set(words).difference(self.memo)):
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.memo.update((word, np.asarray(x.ids, "<u4").tobytes()) for word, x in zip(new, found, strict=True))
+        if new := set(words).difference(self.memo):
+            # Marks behind a word are tokens of their own, so "end", "end." and "end," share a stem.
+            stems = {word: stem if (stem := word.rstrip(MARKS)).isalpha() else word for word in new}
+            parts = list({p for word, stem in stems.items() for p in (stem, word[len(stem):])}.difference(self.memo))
+            found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+            self.memo.update((part, np.asarray(x.ids, "<u4").tobytes()) for part, x in zip(parts, found, strict=True))
+            self.memo.update((word, self.memo[stem] + self.memo[word[len(stem):]]) for word, stem in stems.items() if stem != word)
         return b"".join(map(self.memo.__getitem__, words))
 
 
