@@ -6,8 +6,8 @@ signatures are compared batch by batch, and the pair is dropped once its similar
 hardly reach the threshold. The sets of the others are compared in full.
 
 Within a group of similar texts most pairs need no look: each class is first compared
-with one partner only, and only what this leaves in different components is compared
-pair by pair.
+with its likely origin, then with a few members of other components, and only what this
+leaves apart is compared pair by pair.
 """
 
 from __future__ import annotations
@@ -15,12 +15,13 @@ from __future__ import annotations
 import hashlib
 import sys
 from collections.abc import Iterator
+from functools import reduce
 from math import comb
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtriage.llm.components import components
@@ -36,6 +37,8 @@ BANDS, BAND_ROWS = 40, 5
 BATCH = 40
 #: Chance to drop a pair that is similar enough.
 MISS = 1e-9
+#: Times that classes are compared with members of other components before all that is left.
+MATE_TURNS = 2
 PERCENT = 80
 MEMO_WORDS = 700_000
 
@@ -69,17 +72,36 @@ def _factors(n: int, seed: int) -> np.ndarray:
 
 
 def signature(found: np.ndarray) -> np.ndarray:
-    """The MinHash values of a set, 32 bits each."""
+    """The MinHash values of a set, 16 bits each."""
     factors = _factors(BANDS * BAND_ROWS, 1)
     best = np.full(len(factors), 2**64 - 1, np.uint64)
     for at in range(0, len(found), 1024):
         best = np.minimum(best, (found[at:at + 1024, None] * factors).min(axis=0))
-    return (best >> np.uint64(32)).astype("<u4")
+    return (best >> np.uint64(48)).astype("<u2")
 
 
-def band_keys(values: np.ndarray) -> np.ndarray:
-    mixed = (values.reshape(BANDS, BAND_ROWS).astype(np.uint64) * _factors(BAND_ROWS, 2)).sum(axis=1, dtype=np.uint64)
-    return (mixed ^ _factors(BANDS, 3)).view(np.int64)
+def band_keys(values: str) -> Column:
+    """A key for each band of a signature."""
+    size = 2 * BAND_ROWS
+    return F.array(*[F.xxhash64(F.lit(i), F.substring(values, i * size + 1, size)) for i in range(BANDS)])
+
+
+def low_bits(values: np.ndarray) -> np.ndarray:
+    """The last bit of each signature value, packed into 64-bit integers."""
+    bits = np.packbits(values & 1)
+    return np.pad(bits, (0, -len(bits) % 8)).view(np.int64)
+
+
+def most_different_bits(percent: int, values: int, miss: float = MISS) -> int:
+    """Bits of ``low_bits`` in which similar pairs differ at most, but for a chance of ``miss``.
+
+    A value differs with chance 1 - t at most, and then every other time in its last bit.
+    """
+    p, chance, n = (1 - percent / 100) / 2, 1.0, -1
+    while chance > miss:
+        n += 1
+        chance -= comb(values, n) * p**n * (1 - p)**(values - n)
+    return n
 
 
 def least_matches(percent: int, values: int, miss: float = MISS) -> list[tuple[int, int]]:
@@ -98,53 +120,84 @@ def least_matches(percent: int, values: int, miss: float = MISS) -> list[tuple[i
     return out
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those ``pairs`` (a, b) of classes whose sets are similar enough."""
+def _verify(pairs: DataFrame, sets: DataFrame, percent: int, prune: bool = True) -> DataFrame:
+    """``pairs`` (a, b) of classes with their exact similarity; if ``prune``, only those similar enough."""
     needed = least_matches(percent, BANDS * BAND_ROWS)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch[c]), "<u4").reshape(len(batch), -1) for c in ("values_a", "values_b"))
+            left, right = (np.frombuffer(b"".join(batch[c]), "<u2").reshape(len(batch), -1) for c in ("values_a", "values_b"))
             alive, matches, at = np.arange(len(batch)), np.zeros(len(batch), np.int64), 0
-            for n, least in needed:
+            for n, least in needed if prune else []:
                 matches = matches + (left[alive, at:n] == right[alive, at:n]).sum(axis=1)
                 alive, matches, at = alive[matches >= least], matches[matches >= least], n
-            good = []
+            good, shares = [], []
             for i in alive:
                 x, y = (np.frombuffer(batch[c].iat[i], np.uint64) for c in ("set_a", "set_b"))
                 both = len(np.intersect1d(x, y, assume_unique=True))
-                if 100 * both >= percent * (len(x) + len(y) - both):
+                union = len(x) + len(y) - both
+                if not prune or 100 * both >= percent * union:
                     good.append(i)
-            yield batch.iloc[good][["a", "b"]]
+                    shares.append((both, union))
+            yield pd.concat([batch.iloc[good][["a", "b"]].reset_index(drop=True), pd.DataFrame(
+                np.array(shares, np.int64).reshape(-1, 2), columns=["both", "union"])], axis=1)
 
     side = lambda x: sets.select(F.col("class").alias(x), F.col("values").alias(f"values_{x}"), F.col("set").alias(f"set_{x}"))
     return stored(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "values_a", "values_b", "set_a", "set_b")
-                  .mapInPandas(compare, "a binary, b binary"), "similar")
+                  .mapInPandas(compare, "a binary, b binary, both long, union long"), "similar")
 
 
 def _links(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """(node, component) of the classes that are linked with others."""
-    keys = classes.select("class", F.posexplode("bands").alias("band", "key"))
-    shared = keys.groupBy("band", "key").agg(F.min("class").alias("first"), F.max("class").alias("last")).filter("first < last")
-    members = stored(keys.join(shared, ["band", "key"]).select("band", "key", "class", "first"), "band-members")
+    keys = classes.select("class", F.explode(band_keys("values")).alias("key"))
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    members = stored(keys.join(shared, "key"), "band-members")
     sets = stored(_sets(docs, classes, members, words), "shingle-sets")
 
-    partner = members.filter("class > first").groupBy("class").agg(F.min("first").alias("a")).select("a", F.col("class").alias("b"))
-    similar = _verify(partner, sets, percent)
-    for last in (False, True):
-        found = components(similar)
-        placed = stored(members.select("band", "key", "class").join(found, F.col("class") == F.col("node"), "left").select(
-            "band", "key", "class", F.coalesce("component", "class").alias("component")), "placed-members")
-        heads = placed.groupBy("band", "key").agg(
-            F.min(F.struct("component", "class")).alias("head"), F.max("component").alias("other")).filter("head.component < other")
-        apart = placed.join(heads.select("band", "key", "head"), ["band", "key"])
-        if last:  # every pair that shares a band and is in different components
-            one, two = (apart.select("band", "key", F.col("class").alias(x), F.col("component").alias(f"in_{x}")) for x in "ab")
-            pairs = one.join(two, ["band", "key"]).filter("in_a < in_b")
-        else:  # one pair for each class: with the first of another component
-            pairs = apart.filter("component > head.component").select(F.col("head.class").alias("a"), F.col("class").alias("b"))
-        similar = similar.unionByName(_verify(pairs.select("a", "b").distinct(), sets, percent))
-    return components(similar)
+    # The text that others were made from shares most bands with them. It makes the best partner.
+    weights = members.groupBy("class").agg(F.sum("size").alias("weight"), F.collect_set("key").alias("keys"))
+    weighted = members.select("key", "class").join(weights.select("class", "weight"), "class")
+    heads = weighted.groupBy("key").agg(F.max(F.struct("weight", "class")).alias("head"))
+    partners = weighted.join(heads, "key").groupBy("class").agg(F.max("head").alias("head")).select(
+        F.col("head.class").alias("a"), F.col("class").alias("b"))
+    near = _verify(partners, sets, percent, prune=False)
+    similar = near.filter(F.col("a") != F.col("b")).filter(100 * F.col("both") >= percent * F.col("union")).select("a", "b")
+    members = members.select("key", "class").join(near.select(
+        F.col("b").alias("class"), F.col("a").alias("pivot"), (F.col("both") / F.col("union")).alias("near")), "class")
+
+    for turn in range(MATE_TURNS):  # each class with one member of another component from each band
+        placed = _place(members, components(similar))
+        order = F.xxhash64(F.lit(turn), "key", "class")
+        heads = placed.groupBy("key").agg(F.max(F.struct(order, "class", "component")).alias("one"),
+                                          F.min(F.struct("component", order, "class")).alias("two"))
+        apart = placed.join(heads.filter("one.component <> two.component"), "key")
+        mate = F.when(F.col("component") != F.col("one.component"), F.col("one.class")).otherwise(F.col("two.class"))
+        pairs = apart.select(F.least(mate, "class").alias("a"), F.greatest(mate, "class").alias("b")).distinct()
+        similar = similar.unionByName(_verify(pairs, sets, percent).select("a", "b"))
+
+    # Every other pair that shares a band and is in different components, once.
+    placed = _place(members, components(similar))
+    mixed = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+    apart = placed.join(mixed.select("key"), "key").join(weights.select("class", "keys"), "class").join(
+        classes.select("class", "bits", F.col("n_shingles").alias("n")), "class")
+    one, two = (apart.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("class", "component", "n", "bits", "keys", "pivot", "near")])
+                for x in "ab")
+    differ = reduce(Column.__add__, [F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i]))
+                                     for i in range(-(-BANDS * BAND_ROWS // 64))])
+    # Jaccard distance is a metric: similar texts are about as far from any third one.
+    reachable = (F.col("pivot_a") != F.col("pivot_b")) | (F.abs(F.col("near_a") - F.col("near_b")) <= 1 - percent / 100 + 1e-9)
+    pairs = one.join(two, (one.key == two.key) & (F.col("component_a") < F.col("component_b")) & reachable
+                     & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+                     & (differ <= most_different_bits(percent, BANDS * BAND_ROWS))
+                     & (F.array_min(F.array_intersect("keys_a", "keys_b")) == one.key)).select(
+        F.col("class_a").alias("a"), F.col("class_b").alias("b"))
+    return components(similar.unionByName(_verify(pairs, sets, percent).select("a", "b")))
+
+
+def _place(members: DataFrame, found: DataFrame) -> DataFrame:
+    """``members`` with the component of each class; its own class if it has no links."""
+    return stored(members.join(found, F.col("class") == F.col("node"), "left").withColumn(
+        "component", F.coalesce("component", "class")).drop("node"), "placed-members")
 
 
 def _sets(docs: DataFrame, classes: DataFrame, members: DataFrame, words: int) -> DataFrame:
@@ -181,16 +234,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = PERCENT) ->
                 found = shingles(text, words, hashes)
                 if len(found):
                     values = signature(found)
-                    rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), values.tobytes(), band_keys(values)))
+                    rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), values.tobytes(), low_bits(values)))
                 else:
                     rows.append((0, None, None, None))
             yield pd.concat([batch[["id", "version"]].reset_index(drop=True), pd.DataFrame(
-                rows, columns=["n_shingles", "class", "values", "bands"])], axis=1).astype({"id": "Int64"})
+                rows, columns=["n_shingles", "class", "values", "bits"])], axis=1).astype({"id": "Int64"})
 
     signed = stored(docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"), "text").mapInPandas(
-        read, "id long, version long, n_shingles long, class binary, values binary, bands array<bigint>"), "signatures")
+        read, "id long, version long, n_shingles long, class binary, values binary, bits array<bigint>"), "signatures")
     classes = stored(signed.filter("class is not null").groupBy("class").agg(
-        F.min(F.struct(F.col("id").isNull(), "id", "version", "values", "bands")).alias("one")).select("class", "one.*"), "classes")
+        F.min(F.struct(F.col("id").isNull(), "id", "version", "n_shingles", "values", "bits")).alias("one")).select("class", "one.*"), "classes")
     placed = classes.select("class", "id").join(_links(docs, classes, words, percent), F.col("class") == F.col("node"), "left").select(
         "class", "id", F.coalesce("component", "class").alias("component"))
     least = placed.groupBy("component").agg(F.min("id").alias("component_id"))
