@@ -24,6 +24,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: Labelled documents that the trees are fitted on at most, chosen by a hash of their id.
 FIT_ROWS = 20_000
 KEEP_FROM = 0.3
+#: Numbers that describe a text.
+STATISTICS = 14
 UPPER = bytes(range(65, 91))
 LETTERS = UPPER + bytes(range(97, 123)) + bytes(range(128, 256))
 DIGITS = b"0123456789"
@@ -35,7 +37,7 @@ def statistics(text: str | None) -> list[float]:
     data = (text or "").encode("utf-8", "replace")
     words = data.split()
     if not words:
-        return [0.0] * 14
+        return [0.0] * STATISTICS
     n, size = len(words), len(data)
     seen = Counter(words)
     lines = [line for line in data.split(b"\n") if line]
@@ -116,7 +118,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", fit_rows:
     # At most fit_rows rows of two numbers.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         "label", statistics_of("text").alias("x"), F.xxhash64("doc_id").alias("order")).toPandas().sort_values("order")
-    x = np.array(rows["x"].tolist(), float).reshape(len(rows), -1)
+    x = np.array(rows["x"].tolist(), float).reshape(-1, STATISTICS)
     return fit(x, rows["label"].to_numpy(float))
 
 
@@ -125,7 +127,7 @@ def quality_score(trees: Trees, text: Column) -> Column:
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        x = np.array([statistics(t) for t in texts], float).reshape(len(texts), -1)
+        x = np.array([statistics(t) for t in texts], float).reshape(-1, STATISTICS)
         return pd.Series(trees.score(x))
 
     return score(text)
