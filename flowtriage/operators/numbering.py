@@ -3,7 +3,7 @@
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Instead the rows are range-partitioned on the full sort key (Spark's range
 partitioner splits even a heavily repeated leading key by the tie-breaker),
-sorted within partitions, materialised once in the shared checkpoint folder
+sorted within partitions, written once to the shared working folder
 so both passes see the same partitions, and numbered as
 ``offset(partition) + position within partition``.  Only one count per
 partition reaches a small broadcast table.
@@ -11,11 +11,10 @@ partition reaches a small broadcast table.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowtriage.session import checkpoint_dir
+from flowtriage.session import stored
 
 
 def _num_partitions(df: DataFrame) -> int:
@@ -26,23 +25,16 @@ def _num_partitions(df: DataFrame) -> int:
 def number_rows(df: DataFrame, order: list[Column], name: str = "row_number",
                 start: int = 1, num_partitions: int | None = None) -> DataFrame:
     """Add ``name`` = start, start+1, ... following ``order`` (which must be a total order)."""
-    checkpoint_dir(df.sparkSession)  # make sure a shared checkpoint folder is registered
     n = num_partitions or _num_partitions(df)
-    # The range partitioner samples its input and the checkpoint writes it: keep the
-    # input so neither recomputes the upstream plan.
-    src = df.persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = (
-        src.repartitionByRange(n, *order)
+    # The range partitioner samples its input before it deals it out: write the input once.
+    # Partition ids and positions are then stored with the rows and stay fixed.
+    ranged = stored(
+        stored(df, "unnumbered").repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .withColumn("_mid", F.monotonically_increasing_id()),
+        "numbered",
     )
-    # Reliable checkpoint: partition ids and positions stay fixed if a task is re-run.
-    ranged_ck = ranged.checkpoint(eager=True)
-    ranged.unpersist()
-    src.unpersist()
-    ranged = ranged_ck
     # monotonically_increasing_id puts the partition id in the upper 31 bits.
     ranged = ranged.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
     counts = ranged.groupBy("_pid").agg(F.count("*").alias("_n"))

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from flowtriage.functions import binary_label, finite_or_null, is_non_finite
 from flowtriage.functions.columns import is_infinite
 from flowtriage.operators.selection import draw_flag, exact_medians
 from flowtriage.schema import DEFAULT_CAP, DEFAULT_SEED, DEFAULT_TEST_SIZE, FEATURES, FLOW_RECORD_SCHEMA
+from flowtriage.session import stored
 
 RECORD_COLUMNS = [f.name for f in FLOW_RECORD_SCHEMA.fields]
 
@@ -121,15 +121,15 @@ def approx_impute_median(df: DataFrame, features: list[str] = FEATURES, accuracy
 def clean_flows(records: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """flow_id, label and the 19 features, non-finite values filled with exact medians.
 
-    The one-row-per-flow table is kept (memory, spilling to disk) because the
-    median passes and the final fill all read it; the flows are shuffled once.
+    The one-row-per-flow table is written once, since the median passes and the
+    final fill all read it; the flows are shuffled once per call.
     """
-    return impute_median(labelled_features(records, extra).persist(StorageLevel.MEMORY_AND_DISK))
+    return impute_median(stored(labelled_features(records, extra), "flows"))
 
 
 def cleaning_report(records: DataFrame) -> DataFrame:
     """Infinite cells, missing cells (infinite included) and duplicates removed by cleaning."""
-    raw = labelled_features(records)
+    raw = stored(labelled_features(records), "flows")
     counts = raw.agg(
         F.count("*").alias("n_rows"),
         sum((F.count_if(F.coalesce(is_infinite(c), F.lit(False))) for c in FEATURES), F.lit(0)).alias("infinite_cells"),
@@ -160,7 +160,7 @@ def drop_duplicate_rows(df: DataFrame, features: list[str] = FEATURES, id_col: s
 def cap_per_class(df: DataFrame, cap: int = DEFAULT_CAP, seed: int = DEFAULT_SEED,
                   label_col: str = "label", id_col: str = "flow_id") -> DataFrame:
     """Exactly ``min(class size, cap)`` rows per label, uniform without replacement, seeded."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = stored(df, "drawn-from")
     sizes = {r[label_col]: r["n"] for r in df.groupBy(label_col).agg(F.count("*").alias("n")).collect()}
     quotas = {lab: min(n, cap) for lab, n in sizes.items()}
     return df.where(draw_flag(df, id_col, label_col, quotas, seed, "cap"))
@@ -183,7 +183,7 @@ def test_quotas(sizes: dict, test_size: float = DEFAULT_TEST_SIZE) -> dict:
 def stratified_split(df: DataFrame, test_size: float = DEFAULT_TEST_SIZE, seed: int = DEFAULT_SEED,
                      label_col: str = "label", id_col: str = "flow_id") -> DataFrame:
     """Adds ``is_test``: a stratified, seeded hold-out of ceil(test_size x n) rows."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = stored(df, "drawn-from")
     sizes = {r[label_col]: r["n"] for r in df.groupBy(label_col).agg(F.count("*").alias("n")).collect()}
     quotas = test_quotas(sizes, test_size)
     return df.withColumn("is_test", draw_flag(df, id_col, label_col, quotas, seed, "split"))

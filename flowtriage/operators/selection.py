@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,8 +56,7 @@ def column_order_statistics(df: DataFrame, cols: list[str], ranks: dict[int, lis
     that usually a single counting pass is left before the exact ranking.
     """
     spark = df.sparkSession
-    # Every pass reads the same values: keep them (spilling to disk) for the passes.
-    long = _long_form(df, cols).persist(StorageLevel.MEMORY_AND_DISK)
+    long = _long_form(df, cols)  # made anew by each pass; the values are never kept one to a row
     margin = 3.0 / SKETCH_ACCURACY
     aggs = [F.count("*").alias("m"), F.min("v").alias("lo"), F.max("v").alias("hi")]
     if ranks is None:
@@ -83,7 +81,6 @@ def column_order_statistics(df: DataFrame, cols: list[str], ranks: dict[int, lis
             targets.append(_Target(len(targets), g, k, lo, hi, -1, -1))
     full = {g: (float(r["lo"]), float(r["hi"])) for g, r in by_g.items()}
     _refine(long, targets, full)
-    long.unpersist()
     out: dict[str, tuple[int, dict[int, float]]] = {}
     for g, c in enumerate(cols):
         r = by_g.get(g)
@@ -229,7 +226,7 @@ def seeded_cutoffs(df: DataFrame, id_col: str, group_col: str, quotas: dict, see
         F.col(group_col).alias("_grp"),
         F.col(id_col).alias("_id"),
         _hash_with_tag(seed, _tag(tag), F.col(id_col)).alias("_h"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
     cut: dict = {}
     active: dict = {}  # group -> (rank wanted within range, lo, hi)
     for g, q in quotas.items():
@@ -279,7 +276,6 @@ def seeded_cutoffs(df: DataFrame, id_col: str, group_col: str, quotas: dict, see
         first = False
         if band:
             cut.update(_rank_in_band(keyed, band))
-    keyed.unpersist()
     return cut
 
 

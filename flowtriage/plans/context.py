@@ -53,9 +53,11 @@ class Inputs:
     def active_version(self) -> str:
         return active_version(self.registry)
 
-    @property
+    @cached_property
     def active(self) -> Forest:
-        return self.forests[self.active_version]
+        """The active forest; other models' node tables aren't read, so they can't stop it."""
+        own = F.col("model_version") == self.active_version
+        return load_forests(self.spark, self.nodes.where(own), self.registry.where(own))[self.active_version]
 
     def clean(self, extra: list[str] | None = None) -> DataFrame:
         """Clean flows: one row per flow, label, features with exact-median fills."""

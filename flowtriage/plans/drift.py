@@ -22,7 +22,7 @@ def drift_schedule(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _drifted(inp: Inputs) -> DataFrame:
-    clean = inp.clean().cache()
+    clean = inp.clean()
     targets = inp.targets()
     centroid = robustness.centroid_values(robustness.class_centroid(clean, targets), targets)
     schedule = drift.drift_schedule(inp.spark, targets)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowtriage.functions import round_half_even, route
 from flowtriage.operators import importance, metrics, scoring
 from flowtriage.plans.context import Inputs
+from flowtriage.session import stored
 from flowtriage.sources import models as model_source
 
 
@@ -77,7 +78,7 @@ def validate_model_nodes(spark: SparkSession, base: str) -> DataFrame:
 def model_version_comparison(spark: SparkSession, base: str) -> DataFrame:
     """All stored models on the same clean flows: quality, AUC and the review share they cause."""
     inp = Inputs(spark, base)
-    s = scores(inp).cache()
+    s = stored(scores(inp), "scores")
     m = metrics.binary_metrics(s, ["model_version"])
     auc = metrics.roc_auc(s, ["model_version"])
     review = s.groupBy("model_version").agg(

@@ -9,7 +9,7 @@ from flowtriage.operators import metrics, prep, robustness, scoring, training
 from flowtriage.plans.context import Inputs
 from flowtriage.plans.preparation import processed_flows
 from flowtriage.schema import DEFAULT_SEED, EVASION_INTENSITIES, FEATURE_DISPLAY_NAMES, FEATURES, POISON_FRACTIONS
-from flowtriage.session import work_dir
+from flowtriage.session import stored, work_dir
 from flowtriage.sources.models import forests_from_rows, invalid_models
 
 FOREST_PARAMS = dict(trees=200, depth=8, min_leaf=5, features_per_split=4, seed=DEFAULT_SEED)
@@ -35,7 +35,7 @@ def caught_positives(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _blended(inp: Inputs, intensities=EVASION_INTENSITIES, extra: list[str] | None = None):
-    clean = inp.clean(extra).cache()
+    clean = inp.clean(extra)
     targets, cen = _centroid(inp, clean)
     centroid = robustness.centroid_values(cen, targets)
     scored = scoring.score(clean, inp.active)
@@ -98,7 +98,7 @@ def forest_of(nodes: DataFrame, version: str = "trained"):
 def train_forest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Fit the class-weighted forest on the training rows; return and save its node table."""
     inp = Inputs(spark, base)
-    split = _split(inp).cache()
+    split = stored(_split(inp), "split")
     train = prep.balanced_weights(split.where(~F.col("is_test")))
     path = out or work_dir(spark, "forest")
     return fit_to_node_table(spark, train, path)
@@ -108,10 +108,10 @@ def poisoning_sweep(spark: SparkSession, base: str, fractions=POISON_FRACTIONS,
                     params: dict | None = None) -> DataFrame:
     """Retrain per poisoning fraction and measure accuracy, recall and precision on clean test rows."""
     inp = Inputs(spark, base)
-    split = _split(inp).cache()
+    split = stored(_split(inp), "split")
     train = split.where(~F.col("is_test")).drop("is_test")
     test = split.where(F.col("is_test")).drop("is_test")
-    flips = robustness.flip_labels(train.select("flow_id", "label"), fractions).cache()
+    flips = stored(robustness.flip_labels(train.select("flow_id", "label"), fractions), "flips")
     ks = {r["poison_fraction"]: r["k"] for r in
           flips.groupBy("poison_fraction").agg(F.count_if("flipped").alias("k")).collect()}
     root = out or work_dir(spark, "poisoning")

@@ -30,6 +30,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         path = spark.conf.get("spark.checkpoint.dir", None)
         if not path:
             warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            if not sc.master.startswith("local") and warehouse.startswith(("file:", "/")):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             path = f"{warehouse}/_flowtriage_checkpoints"
         sc.setCheckpointDir(path)
         path = sc.getCheckpointDir()
@@ -50,12 +52,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def release_cached(spark: SparkSession) -> None:
-    """Drop the inputs that multi-pass jobs keep persisted (deduplicated flows, long-form values).
-
-    Jobs persist what several of their passes read so the source is shuffled
-    once; in a long-running session call this between unrelated jobs.
-    """
-    spark.catalog.clearCache()

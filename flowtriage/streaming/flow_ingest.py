@@ -1,20 +1,18 @@
 """Streaming ingestion of flow records into the flow store, re-deliveries dropped.
 
 Each micro-batch collapses its own copies of a flow to the earliest
-delivery, then drops flows the store already holds.  Re-sends arrive at
-most ``resend_horizon`` after the first copy, so only the store's partitions
-of the last few ingest days are read for that check (partition pruning on
-``ingest_date``).  A batch writes its own folder ``batch_id=N``, replaced
+delivery, then drops flows the store already holds.  Copies of a flow share
+its capture time, so only the store's partitions of the batch's own capture
+dates are read for that check, however late a re-send arrives.  A batch writes its own folder ``batch_id=N``, replaced
 if the batch is re-run after a failure, so a restart from the checkpoint
 neither loses nor repeats flows.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowtriage.functions import binary_label, finite_or_null
 from flowtriage.schema import FEATURES, FLOW_RECORD_SCHEMA
@@ -26,8 +24,9 @@ STORE_COLUMNS = ["flow_id", "sensor_id", "captured_at", "ingested_at", "label",
 
 
 def _first_deliveries(batch: DataFrame) -> DataFrame:
-    keys = [c for c in batch.columns if c != "ingested_at"]
-    return batch.groupBy(*keys).agg(F.min("ingested_at").alias("ingested_at"))
+    """One row per flow, even if copies disagree in other columns."""
+    rest = [c for c in batch.columns if c != "ingested_at"]
+    return batch.groupBy("flow_id").agg(F.min(F.struct("ingested_at", *rest)).alias("first")).select("first.*")
 
 
 def _to_store_rows(df: DataFrame) -> DataFrame:
@@ -37,23 +36,21 @@ def _to_store_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def make_batch_writer(store: str, resend_horizon: timedelta = timedelta(days=3)):
+def make_batch_writer(store: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        firsts = _first_deliveries(batch)
+        firsts = _to_store_rows(_first_deliveries(batch)).withColumn("capture_date", F.to_date("captured_at"))
         if path_exists(spark, store):
-            lo = firsts.agg(F.min("ingested_at")).first()[0]
-            if lo is None:
-                return
-            since = (lo - resend_horizon).date()
+            dates = [r[0] for r in batch.select(F.to_date("captured_at")).distinct().collect()]
+            # The schema is given, since a stop during the first write leaves a folder without files.
+            schema = T.StructType([*firsts.schema.fields, T.StructField("batch_id", T.IntegerType())])
             seen = (
-                spark.read.option("basePath", store).parquet(store)
-                .where((F.col("batch_id") < batch_id) & (F.col("ingest_date") >= F.lit(since)))
+                spark.read.schema(schema).option("basePath", store).parquet(store)
+                .where((F.col("batch_id") < batch_id) & F.col("capture_date").isin(dates))
                 .select("flow_id")
             )
             firsts = firsts.join(seen, "flow_id", "left_anti")
-        out = _to_store_rows(firsts).withColumn("ingest_date", F.to_date("ingested_at"))
-        out.write.mode("overwrite").partitionBy("ingest_date").parquet(f"{store}/batch_id={batch_id}")
+        firsts.write.mode("overwrite").partitionBy("capture_date").parquet(f"{store}/batch_id={batch_id}")
 
     return write_batch
 
