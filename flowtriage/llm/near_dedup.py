@@ -39,6 +39,8 @@ BATCH = 40
 MISS = 1e-9
 #: Times that classes are compared with members of other components before all that is left.
 MATE_TURNS = 2
+#: Bits in which each shingle of a set flips one.
+PARITY_BITS = 1024
 PERCENT = 80
 MEMO_WORDS = 700_000
 
@@ -104,6 +106,20 @@ def most_different_bits(percent: int, values: int, miss: float = MISS) -> int:
     return n
 
 
+def parities(found: np.ndarray) -> np.ndarray:
+    """How often the set's shingles fall on each of ``PARITY_BITS`` places, modulo 2, packed into 64-bit integers.
+
+    Shingles that two sets share cancel out, so no more bits differ than shingles do.
+    """
+    odd = np.bincount((found % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def differing_bits(a: str, b: str, bits: int) -> Column:
+    """In how many bits two arrays of 64-bit integers differ."""
+    return reduce(Column.__add__, [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(-(-bits // 64))])
+
+
 def least_matches(percent: int, values: int, miss: float = MISS) -> list[tuple[int, int]]:
     """(values compared, matches needed) after each batch.
 
@@ -179,16 +195,17 @@ def _links(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> Dat
     placed = _place(members, components(similar))
     mixed = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
     apart = placed.join(mixed.select("key"), "key").join(weights.select("class", "keys"), "class").join(
-        classes.select("class", "bits", F.col("n_shingles").alias("n")), "class")
-    one, two = (apart.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("class", "component", "n", "bits", "keys", "pivot", "near")])
-                for x in "ab")
-    differ = reduce(Column.__add__, [F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i]))
-                                     for i in range(-(-BANDS * BAND_ROWS // 64))])
+        sets.select("class", "n", "bits", "parities"), "class")
+    one, two = (apart.select("key", *[F.col(c).alias(f"{c}_{x}") for c in (
+        "class", "component", "n", "bits", "parities", "keys", "pivot", "near")]) for x in "ab")
     # Jaccard distance is a metric: similar texts are about as far from any third one.
     reachable = (F.col("pivot_a") != F.col("pivot_b")) | (F.abs(F.col("near_a") - F.col("near_b")) <= 1 - percent / 100 + 1e-9)
     pairs = one.join(two, (one.key == two.key) & (F.col("component_a") < F.col("component_b")) & reachable
                      & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-                     & (differ <= most_different_bits(percent, BANDS * BAND_ROWS))
+                     & (differing_bits("bits_a", "bits_b", BANDS * BAND_ROWS) <= most_different_bits(percent, BANDS * BAND_ROWS))
+                     # Similar sets differ in (1 - t) / (1 + t) of their summed sizes at most.
+                     & ((100 + percent) * differing_bits("parities_a", "parities_b", PARITY_BITS)
+                        <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
                      & (F.array_min(F.array_intersect("keys_a", "keys_b")) == one.key)).select(
         F.col("class_a").alias("a"), F.col("class_b").alias("b"))
     return components(similar.unionByName(_verify(pairs, sets, percent).select("a", "b")))
@@ -201,18 +218,21 @@ def _place(members: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _sets(docs: DataFrame, classes: DataFrame, members: DataFrame, words: int) -> DataFrame:
-    """class, values (signature) and set (all shingle hashes) of the classes in ``members``."""
+    """class, values (signature), set (all shingle hashes), its size n, bits and parities of the classes in ``members``."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            yield pd.DataFrame({"class": batch["class"], "values": batch["values"], "set": [
-                shingles(t, words, hashes).tobytes() for t in batch["text"]]})
+            found = [shingles(t, words, hashes) for t in batch["text"]]
+            yield pd.DataFrame({"class": batch["class"], "values": batch["values"], "set": [x.tobytes() for x in found],
+                                "n": [len(x) for x in found], "bits": [low_bits(np.frombuffer(v, "<u2")) for v in batch["values"]],
+                                "parities": [parities(x) for x in found]})
 
     wanted = classes.join(members.select("class").distinct(), "class").select("class", "values", "id", "version")
     texts = docs.select(F.col("doc_id").alias("of_id"), F.xxhash64("text").alias("of_version"), "text")
     # The few wanted rows build the hash table, so texts aren't sorted.
     return texts.join(wanted.hint("shuffle_hash"), F.col("of_id").eqNullSafe(F.col("id")) & (F.col("of_version") == F.col("version"))).select(
-        "class", "values", "text").mapInPandas(read, "class binary, values binary, set binary").dropDuplicates(["class"])
+        "class", "values", "text").mapInPandas(
+        read, "class binary, values binary, set binary, n long, bits array<bigint>, parities array<bigint>").dropDuplicates(["class"])
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = PERCENT) -> DataFrame:
@@ -234,16 +254,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = PERCENT) ->
                 found = shingles(text, words, hashes)
                 if len(found):
                     values = signature(found)
-                    rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), values.tobytes(), low_bits(values)))
+                    rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), values.tobytes()))
                 else:
-                    rows.append((0, None, None, None))
+                    rows.append((0, None, None))
             yield pd.concat([batch[["id", "version"]].reset_index(drop=True), pd.DataFrame(
-                rows, columns=["n_shingles", "class", "values", "bits"])], axis=1).astype({"id": "Int64"})
+                rows, columns=["n_shingles", "class", "values"])], axis=1).astype({"id": "Int64"})
 
     signed = stored(docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"), "text").mapInPandas(
-        read, "id long, version long, n_shingles long, class binary, values binary, bits array<bigint>"), "signatures")
+        read, "id long, version long, n_shingles long, class binary, values binary"), "signatures")
     classes = stored(signed.filter("class is not null").groupBy("class").agg(
-        F.min(F.struct(F.col("id").isNull(), "id", "version", "n_shingles", "values", "bits")).alias("one")).select("class", "one.*"), "classes")
+        F.min(F.struct(F.col("id").isNull(), "id", "version", "values")).alias("one")).select("class", "one.*"), "classes")
     placed = classes.select("class", "id").join(_links(docs, classes, words, percent), F.col("class") == F.col("node"), "left").select(
         "class", "id", F.coalesce("component", "class").alias("component"))
     least = placed.groupBy("component").agg(F.min("id").alias("component_id"))

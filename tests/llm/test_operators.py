@@ -199,3 +199,12 @@ def test_top_k_matches_all_products(spark):
     for q, found in got.items():
         assert found == sorted(((i, int(v @ held[q])) for i, v in held.items() if i != q), key=lambda x: (-x[1], x[0]))[:10]
     assert top_k.search(table.limit(0), table).count() == 0
+
+
+def test_sets_differ_in_as_many_shingles_as_parity_bits_at_least():
+    pick = np.random.default_rng(5)
+    for size in (0, 1, 150, 5_000):
+        one, two, both = (pick.integers(0, 2**64, n, np.uint64) for n in (size, size // 3, size))
+        a, b = (near_dedup.parities(np.concatenate([x, both])) for x in (one, two))
+        bits = sum(int(x).bit_count() for x in (a ^ b).view(np.uint64))
+        assert bits <= len(one) + len(two) and bits % 2 == (len(one) + len(two)) % 2
