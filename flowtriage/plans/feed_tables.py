@@ -1,17 +1,17 @@
 """Durable tables fed from the score feed batch by batch, resumable after a stop.
 
-The feed is cut into batches by ``received_at`` (one day by default).  A
-batch's output goes to its own folder ``batch=K`` (K = batch start in days
-since 1970) and is only trusted once its commit record exists, so re-running
-a batch rewrites the same content, and a restart skips committed batches.
+The feed is cut into batches by ``received_at`` (one week by default).  A
+batch's output goes to its own folder and is only trusted once its commit
+record exists.  A restart skips committed batches but for the newest: more
+rows may have been received in its period since, so it is merged again.
 
 * The current-alert table keeps each alert's latest score.  Each batch adds
   only its own reduced rows; the keyed table takes, per alert, the row with
   the greatest ``scored_at`` over all committed batches.  A late row with an
   older score therefore never wins, whatever the arrival order.
 * The decision log numbers decisions 1..n in (received_at, alert_id,
-  scored_at) order.  A batch continues from the last committed id and drops
-  decisions an earlier batch already logged, so ids never change.
+  scored_at) order within each append.  An append continues from the last
+  committed id and drops decisions that are already logged, so ids never change.
 """
 
 from __future__ import annotations
@@ -32,28 +32,48 @@ def batch_key(days: int = 1):
     return F.floor(F.unix_seconds(F.col("received_at")) / F.lit(86400 * days)).cast("long") * F.lit(days)
 
 
+def _in_batch(k: int, days: int):
+    """Rows of batch ``k``, as a range that reaches the scan."""
+    start, end = (F.timestamp_seconds(F.lit(d * 86400)) for d in (k, k + days))
+    return (F.col("received_at") >= start) & (F.col("received_at") < end)
+
+
 def feed_batches(alerts: DataFrame, days: int = 1) -> list[int]:
     """Batch keys present in the feed, in delivery order (one per batch: a small list)."""
     return sorted(r["k"] for r in alerts.select(batch_key(days).alias("k")).distinct().collect())
 
 
-def _committed(spark: SparkSession, root: str, k: int) -> bool:
-    return path_exists(spark, f"{root}/commits/batch={k}/_SUCCESS")
+COMMIT = "batch long, start_day long, last_id long"
+
+
+def _commits(spark: SparkSession, root: str) -> DataFrame:
+    """One record per committed batch: a small table."""
+    if not path_exists(spark, f"{root}/commits"):
+        return spark.createDataFrame([], COMMIT)
+    return spark.read.schema(COMMIT).json(f"{root}/commits")
+
 
+def _commit(spark: SparkSession, root: str, batch: int, start_day: int, last_id: int = 0) -> None:
+    spark.createDataFrame([(batch, start_day, last_id)], COMMIT).coalesce(1).write.mode(
+        "overwrite").json(f"{root}/commits/batch={batch}")
 
-def _commit(spark: SparkSession, root: str, k: int, last_id: int = 0) -> None:
-    spark.createDataFrame([(k, last_id)], "batch long, last_id long").coalesce(1).write.mode(
-        "overwrite").json(f"{root}/commits/batch={k}")
+
+def _open_batches(alerts: DataFrame, root: str, days: int) -> list[int]:
+    """Batches from the newest committed one on, which may have grown."""
+    newest = _commits(alerts.sparkSession, root).agg(F.max("start_day")).first()[0]
+    if newest is not None:
+        alerts = alerts.where(F.col("received_at") >= F.timestamp_seconds(F.lit(newest * 86400)))
+    return feed_batches(alerts, days)
 
 
 def upsert_batch(alerts: DataFrame, root: str, k: int, days: int = 1) -> None:
     """Merge one batch: its latest row per alert, written to the batch's own folder."""
     spark = alerts.sparkSession
-    rows = alerts.where(batch_key(days) == k)
+    rows = alerts.where(_in_batch(k, days))
     reduced = rows.groupBy("alert_id").agg(F.max_by(F.struct(*ROW), "scored_at").alias("r")).select(
         "alert_id", *[F.col("r")[c].alias(c) for c in ROW])
     reduced.write.mode("overwrite").parquet(f"{root}/data/batch={k}")
-    _commit(spark, root, k)
+    _commit(spark, root, k, k)
 
 
 def _snapshot_upto(spark: SparkSession, root: str) -> int | None:
@@ -66,23 +86,23 @@ def _snapshot_upto(spark: SparkSession, root: str) -> int | None:
 def current_alerts(spark: SparkSession, root: str) -> DataFrame:
     """The keyed table: per alert, the row with the greatest scored_at over committed batches.
 
-    With a snapshot (see ``compact_current_alerts``) only the batches after it are read.
+    With a snapshot (see ``compact_current_alerts``) only its newest batch, which may have
+    grown, and those after it are read.
     """
-    # One commit record per batch: a small table.
-    commits = spark.read.json(f"{root}/commits").select(F.col("batch").cast("long").alias("batch"))
+    commits = _commits(spark, root).select("batch")
     data = spark.read.option("basePath", f"{root}/data").parquet(f"{root}/data").join(
         F.broadcast(commits), "batch", "left_semi").select("alert_id", *ROW, "batch")
     upto = _snapshot_upto(spark, root)
     if upto is not None:
         snap = spark.read.parquet(f"{root}/snapshots/upto={upto}").withColumn("batch", F.lit(upto).cast("long"))
-        data = data.where(F.col("batch") > upto).unionByName(snap.select("alert_id", *ROW, "batch"))
+        data = data.where(F.col("batch") >= upto).unionByName(snap.select("alert_id", *ROW, "batch"))
     latest = data.groupBy("alert_id").agg(F.max_by(F.struct(*ROW), "scored_at").alias("r"))
     return latest.select("alert_id", *[F.col("r")[c].alias(c) for c in ROW])
 
 
 def compact_current_alerts(spark: SparkSession, root: str) -> int | None:
     """Snapshot the current-alert table up to the newest committed batch (batches are kept)."""
-    top = spark.read.json(f"{root}/commits").agg(F.max("batch")).first()[0]
+    top = _commits(spark, root).agg(F.max("batch")).first()[0]
     if top is None:
         return None
     current_alerts(spark, root).write.mode("overwrite").parquet(f"{root}/snapshots/upto={int(top)}")
@@ -93,48 +113,42 @@ def upsert_alert_scores(spark: SparkSession, base: str, out: str | None = None,
     """Merge the feed batch by batch into the current-alert table and return it."""
     inp = Inputs(spark, base)
     root = out or work_dir(spark, "current-alerts")
-    for k in feed_batches(inp.alerts, days):
-        if not _committed(spark, root, k):
-            upsert_batch(inp.alerts, root, k, days)
+    for k in _open_batches(inp.alerts, root, days):
+        upsert_batch(inp.alerts, root, k, days)
     return current_alerts(spark, root)
 
 
-def _last_id(spark: SparkSession, root: str) -> int:
-    if not path_exists(spark, f"{root}/commits"):
-        return 0
-    row = spark.read.json(f"{root}/commits").agg(F.max("last_id").alias("m")).first()
-    return int(row["m"] or 0)
+LOG = ("decision_id long, alert_id long, scored_at timestamp, received_at timestamp, model_version string, "
+       "threat_score double, routing_decision string")
 
 
 def append_batch(alerts: DataFrame, root: str, k: int, days: int = 1) -> None:
-    """Append one batch's new decisions with ids continuing from the last commit."""
+    """Append the decisions of one batch that aren't logged yet, with ids continuing from the last commit."""
     spark = alerts.sparkSession
-    rows = alerts.where(batch_key(days) == k)
+    rows = alerts.where(_in_batch(k, days))
     decisions = rows.groupBy("alert_id", "scored_at").agg(
         F.min_by(F.struct("received_at", "model_version", "threat_score"), "received_at").alias("r")
     ).select("alert_id", "scored_at", "r.received_at", "r.model_version", "r.threat_score")
-    if path_exists(spark, f"{root}/data"):
+    last = _commits(spark, root).agg(F.max("batch").alias("batch"), F.max("last_id").alias("id")).first()
+    batch, start = (0, 1) if last["batch"] is None else (last["batch"] + 1, last["id"] + 1)
+    if batch:
         lo = decisions.agg(F.min("scored_at")).first()[0]
-        logged = (
-            spark.read.option("basePath", f"{root}/data").parquet(f"{root}/data")
-            .where((F.col("batch") < k) & (F.col("scored_at") >= F.lit(lo)))
-            .select("alert_id", "scored_at")
-        )
+        logged = decision_log_table(spark, root).where(F.col("scored_at") >= F.lit(lo)).select("alert_id", "scored_at")
         decisions = decisions.join(logged, ["alert_id", "scored_at"], "left_anti")
-    start = _last_id(spark, root) + 1
     numbered = number_rows(decisions, [F.col("received_at"), F.col("alert_id"), F.col("scored_at")],
                            "decision_id", start=start)
     out = numbered.select("decision_id", "alert_id", "scored_at", "received_at", "model_version", "threat_score",
                           route("threat_score").alias("routing_decision"))
-    out.write.mode("overwrite").parquet(f"{root}/data/batch={k}")
-    written = spark.read.parquet(f"{root}/data/batch={k}")
-    last = written.agg(F.max("decision_id")).first()[0]
-    _commit(spark, root, k, int(last) if last is not None else start - 1)
+    out.write.mode("overwrite").parquet(f"{root}/data/batch={batch}")
+    newest = spark.read.schema(LOG).parquet(f"{root}/data/batch={batch}").agg(F.max("decision_id")).first()[0]
+    if newest is not None:  # without new decisions, the next append reuses the folder
+        _commit(spark, root, batch, k, newest)
 
 
 def decision_log_table(spark: SparkSession, root: str) -> DataFrame:
-    commits = spark.read.json(f"{root}/commits").select(F.col("batch").cast("long").alias("batch"))
-    data = spark.read.option("basePath", f"{root}/data").parquet(f"{root}/data")
+    """Every committed decision."""
+    commits = _commits(spark, root).select("batch")
+    data = spark.read.schema(f"{LOG}, batch long").option("basePath", f"{root}/data").parquet(f"{root}/data")
     return data.join(F.broadcast(commits), "batch", "left_semi").select(
         "decision_id", "alert_id", "scored_at", "received_at", "model_version", "threat_score", "routing_decision")
 
@@ -143,7 +157,6 @@ def append_decision_log(spark: SparkSession, base: str, out: str | None = None,
     """Append every decision of the feed to the durable log and return the whole log."""
     inp = Inputs(spark, base)
     root = out or work_dir(spark, "decision-log")
-    for k in feed_batches(inp.alerts, days):
-        if not _committed(spark, root, k):
-            append_batch(inp.alerts, root, k, days)
+    for k in _open_batches(inp.alerts, root, days):
+        append_batch(inp.alerts, root, k, days)
     return decision_log_table(spark, root)
