@@ -16,13 +16,7 @@ def components(links: DataFrame) -> DataFrame:
     nodes adaptive execution splits.
     """
     links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct(), "links")
-    before = None
-    while True:
-        size = links.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")), F.lit(0))).first()
-        if size == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        before = size
+    while not _are_stars(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select(
             F.col("a").alias("of"), F.least("a", "least").alias("least"))
@@ -33,3 +27,13 @@ def components(links: DataFrame) -> DataFrame:
                  .select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("l"))
                  .select("l.*").filter("a > b").distinct())
         links = stored(small, "links")
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node has either one link to a smaller node or links to larger ones only."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.filter(F.col("up") + F.col("down") > 1).agg(F.count(F.lit(1))).first()[0] == 0

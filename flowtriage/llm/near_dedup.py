@@ -181,18 +181,19 @@ def _links(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> Dat
     members = members.select("key", "class").join(near.select(
         F.col("b").alias("class"), F.col("a").alias("pivot"), (F.col("both") / F.col("union")).alias("near")), "class")
 
+    found = components(similar)
     for turn in range(MATE_TURNS):  # each class with one member of another component from each band
-        placed = _place(members, components(similar))
+        placed = _place(members, found)
         order = F.xxhash64(F.lit(turn), "key", "class")
         heads = placed.groupBy("key").agg(F.max(F.struct(order, "class", "component")).alias("one"),
                                           F.min(F.struct("component", order, "class")).alias("two"))
         apart = placed.join(heads.filter("one.component <> two.component"), "key")
         mate = F.when(F.col("component") != F.col("one.component"), F.col("one.class")).otherwise(F.col("two.class"))
         pairs = apart.select(F.least(mate, "class").alias("a"), F.greatest(mate, "class").alias("b")).distinct()
-        similar = similar.unionByName(_verify(pairs, sets, percent).select("a", "b"))
+        found = _join_components(found, _verify(pairs, sets, percent))
 
     # Every other pair that shares a band and is in different components, once.
-    placed = _place(members, components(similar))
+    placed = _place(members, found)
     mixed = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
     apart = placed.join(mixed.select("key"), "key").join(weights.select("class", "keys"), "class").join(
         sets.select("class", "n", "bits", "parities"), "class")
@@ -208,7 +209,12 @@ def _links(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> Dat
                         <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
                      & (F.array_min(F.array_intersect("keys_a", "keys_b")) == one.key)).select(
         F.col("class_a").alias("a"), F.col("class_b").alias("b"))
-    return components(similar.unionByName(_verify(pairs, sets, percent).select("a", "b")))
+    return _join_components(found, _verify(pairs, sets, percent))
+
+
+def _join_components(found: DataFrame, similar: DataFrame) -> DataFrame:
+    """The components ``found`` so far, joined where ``similar`` links them."""
+    return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(similar.select("a", "b")))
 
 
 def _place(members: DataFrame, found: DataFrame) -> DataFrame:
