@@ -39,8 +39,11 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    kept = near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("kept_id"), F.col("version").alias("kept_version"))
+    """Keep one document of each group of near-duplicates, and none without words.
+
+    A text without words has lost all its lines to earlier documents.
+    """
+    kept = near_duplicates(docs).filter("kept and n_shingles > 0").select(F.col("doc_id").alias("kept_id"), F.col("version").alias("kept_version"))
     return docs.join(kept.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("kept_id")) & (
         F.xxhash64("text") == F.col("kept_version")), "left_semi")
 
