@@ -80,33 +80,37 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest inner products of every query: query_id, rank, vec_id, score.
 
     Both tables have vec_id and ``vector`` (array<bigint>, one length). A query doesn't
-    find rows with its own id. Rows with null ids or vectors take no part; repeated rows
-    are each found. Fewer vectors than ``k`` give fewer results, empty tables none.
+    find rows with its own id. Rows with null ids or vectors take no part. Repeated rows
+    are each found; repeated queries are answered once. Fewer vectors than ``k`` give
+    fewer results, empty tables none.
     """
     vectors, queries = (t.filter("vec_id is not null and vector is not null") for t in (vectors, queries))
+    queries = queries.select("vec_id", "vector").distinct()
     spark = vectors.sparkSession
     chunks = queries.count() // QUERY_ROWS + 1
-    parts = []
+    parts, asked_before = [], 0
     for chunk in range(chunks):
         own = queries.filter(F.pmod(F.xxhash64("vec_id"), F.lit(chunks)) == chunk).toPandas()
-        asked = spark.sparkContext.broadcast((own["vec_id"].to_numpy(np.int64), own["vector"].map(np.asarray).tolist()))
+        numbers = range(asked_before, asked_before + len(own))  # an id may come with several vectors
+        asked_before += len(own)
+        asked = spark.sparkContext.broadcast((numbers, own["vec_id"].to_numpy(np.int64), own["vector"].map(np.asarray).tolist()))
 
         def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            ids, sought = asked.value
+            numbers, ids, sought = asked.value
             floor: dict[int, int] = {}
             for block in blocks(batches):
                 lists = SortedLists(block["vec_id"].to_numpy(np.int64), np.stack(block["vector"].tolist()).astype(np.int64))
-                for i, (own, query) in enumerate(zip(ids, sought, strict=True)):
+                for i, own, query in zip(numbers, ids, sought, strict=True):
                     found, scores = lists.top(own, query, k, floor.get(i))
                     if len(found) == k:
                         floor[i] = max(floor.get(i, scores[-1]), scores[-1])
-                    yield pd.DataFrame({"query_id": own, "vec_id": found, "score": scores})
+                    yield pd.DataFrame({"query": i, "query_id": own, "vec_id": found, "score": scores})
 
-        parts.append(vectors.select("vec_id", "vector").mapInPandas(find, "query_id long, vec_id long, score long"))
+        parts.append(vectors.select("vec_id", "vector").mapInPandas(find, "query long, query_id long, vec_id long, score long"))
     found = parts[0]
     for part in parts[1:]:
         found = found.unionByName(part)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 

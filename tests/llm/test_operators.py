@@ -201,6 +201,13 @@ def test_top_k_matches_all_products(spark):
     assert top_k.search(table.limit(0), table).count() == 0
 
 
+def test_repeated_queries_get_all_their_neighbours(spark):
+    table = spark.createDataFrame([(i, [i, 1]) for i in range(30)], "vec_id long, vector array<bigint>")
+    queries = spark.createDataFrame([(0, [1, 0]), (0, [1, 0]), (0, [-1, 0])], table.schema)
+    got = [(r["rank"], r.vec_id) for r in top_k.search(table, queries).collect()]
+    assert sorted(got) == sorted([(n, 30 - n) for n in range(1, 11)] + [(n, n) for n in range(1, 11)])
+
+
 def test_sets_differ_in_as_many_shingles_as_parity_bits_at_least():
     pick = np.random.default_rng(5)
     for size in (0, 1, 150, 5_000):
