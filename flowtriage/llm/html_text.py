@@ -1,8 +1,9 @@
 """Extract the main text of HTML pages by classifying blocks in two passes.
 
 The first pass judges each block by its length, share of stop words and share of link
-text. Short blocks that this can't decide take the label of the nearest decided blocks
-in the second pass. Blocks in page furniture (menus, footers, forms, adverts, comments)
+text. The second pass settles what this can't decide: long blocks are text unless they
+stand between links on a page with other text, and short blocks take the label of the
+nearest decided blocks. Blocks in page furniture (menus, footers, forms, adverts, comments)
 are never text.
 """
 
@@ -129,7 +130,7 @@ def blocks(page: str) -> list[Block]:
 
 
 def decide(block: Block) -> bool | None:
-    """True: text; False: not; None: too short to tell."""
+    """True: text; False: not; None: too short or too few known words to tell."""
     if block.furniture or block.link_chars > MOST_LINK_SHARE * len(block.text):
         return False
     words = block.text.lower().split()
@@ -138,12 +139,25 @@ def decide(block: Block) -> bool | None:
     return True if block.article or sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_SHARE * len(words) else None
 
 
+def settle_long(found: list[Block], labels: list[bool | None]) -> list[bool | None]:
+    """``labels`` with those of long blocks decided; on pages without other text, those of short ones too.
+
+    Few stop words may just mean another language or a dry paragraph. Only a blurb in a list
+    of links isn't text, if the page has text in a known language.
+    """
+    known = True in labels
+    links = [label is False and not b.furniture for b, label in zip(found, labels, strict=True)]
+    labels = [not (known and i and links[i - 1] and any(links[i + 1:i + 2])) if label is None and len(b.text) >= SHORT else label
+              for i, (b, label) in enumerate(zip(found, labels, strict=True))]
+    return labels if True in labels else [label is None for label in labels]
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, one a line; empty if there are none."""
     found = blocks(page or "")
     if any(b.article and not b.furniture for b in found):
         found = [b for b in found if b.article]
-    labels = [decide(b) for b in found]
+    labels = settle_long(found, [decide(b) for b in found])
     before: list[tuple[int, bool]] = []
     last = None
     for i, label in enumerate(labels):

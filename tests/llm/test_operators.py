@@ -171,6 +171,10 @@ def test_cascade_is_exact_over_its_keys(spark):
     assert keys.filter(url_filter.passes(levels, F.col("key")) != (F.col("id") % 10 == 0)).count() == 0
 
 
+#: An invented paragraph with none of the stop words.
+LONG = "Katten sov hele dagen under bordet mens regnet trommet mot vinduet og ingen kom hjem."
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("<p>", ""),
     ("<nav><a href=x>Home</a></nav><header>Site</header><article><h1>T &amp; U</h1><p>One<br>two <b>three</b>\n four"
@@ -180,6 +184,10 @@ def test_cascade_is_exact_over_its_keys(spark):
      "<ul><li><a href=a>Link one</a></li></ul>",
      "The first words of the text are in this long paragraph, and it is here to be read by you.\nShort."),
     ("<article><script>if (a<b) {'</p>'}</script><!-- <p>no</p> --><p>1 &lt; 2", "1 < 2"),
+    # Long paragraphs without known words, alone and behind a list of links.
+    (f"<div><p>{LONG}</p><p>Kort.</p></div>", f"{LONG}\nKort."),
+    (f"<ul><li><a href=a>Link</a></li></ul><p>{LONG}</p><ul><li><a href=b>Link</a></li></ul>", LONG),
+    ("<ul><li><a href=a>Link</a></li></ul><h1>Short news</h1><p>It rains.</p>", "Short news\nIt rains."),
 ])
 def test_main_text(page, text):
     assert html_text.main_text(page) == text
