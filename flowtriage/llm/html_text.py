@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 import sys
+from collections import Counter
 from dataclasses import dataclass
 
 import pandas as pd
@@ -48,6 +49,8 @@ FURNITURE_NAMES = frozenset(
     "sidebar footer cookie cookies consent notice gdpr popup modal newsletter subscribe signup login share sharing social "
     "comment comments commentlist disqus replies reply related recommended recommendations widget pagination pager toolbar "
     "copyright legal masthead skip".split())
+#: Names that tell which parts the page has, not what the element is.
+LAYOUT = re.compile(r"(?:no|without|has|with)[-_]|content[-_]sidebar")
 NAME = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.IGNORECASE)
 
@@ -56,12 +59,23 @@ SHORT = 70
 STOP_SHARE = 0.2
 
 
+#: An open element that looks like furniture: its number and whether it's a "form", "hidden" or another.
+Mark = tuple[int, str]
+
+
 @dataclass
 class Block:
+    """``article``: number of the outermost article element, or 0; ``around``: how many of ``marks`` stand around that."""
+
     text: str
     link_chars: int
-    furniture: bool
-    article: bool
+    marks: tuple[Mark, ...]
+    article: int
+    around: int
+    furniture: bool = False
+
+
+NOTHING_OPEN: tuple[str, tuple[Mark, ...], int, int] = ("", (), 0, 0)
 
 
 def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
@@ -70,25 +84,32 @@ def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
     for kind, value in NAME.findall(attributes):
-        words = re.split(r"[^a-z0-9]+", value.lower())
+        names = [n for n in value.lower().strip("\"'").split() if not LAYOUT.match(n)]
+        words = re.split(r"[^a-z0-9]+", " ".join(names))
         if not (FURNITURE_ROLES if kind.lower() == "role" else FURNITURE_NAMES).isdisjoint(words):
             return True
     return bool(HIDDEN.search(attributes))
 
 
+def mark_kind(tag: str, attributes: str) -> str:
+    if HIDDEN.search(attributes):
+        return "hidden"
+    return "form" if tag == "form" and not is_furniture("div", attributes, False) else "other"
+
+
 def blocks(page: str) -> list[Block]:
     """The page's text between block-level tags, with character references decoded."""
     out: list[Block] = []
     text: list[str] = []
     links: list[str] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # tag, whether furniture, whether in an article
+    open_tags: list[tuple[str, tuple[Mark, ...], int, int]] = []  # tag, and marks, article and around as in Block
     link = 0
 
     def close_block() -> None:
         found = " ".join(html.unescape("".join(text)).split())
         if found:
-            _, furniture, article = open_tags[-1] if open_tags else ("", False, False)
-            out.append(Block(found, len(" ".join(html.unescape("".join(links)).split())), furniture, article))
+            _, marks, article, around = open_tags[-1] if open_tags else NOTHING_OPEN
+            out.append(Block(found, len(" ".join(html.unescape("".join(links)).split())), marks, article, around))
         text.clear()
         links.clear()
 
@@ -108,7 +129,7 @@ def blocks(page: str) -> list[Block]:
         if tag == "a":
             link = 0 if token[2] else 1
         if tag in INLINE and (token[2] or tag in VOID or not is_furniture(tag, token[4], True)):
-            if not token[2] or not any(t == tag for t, _, _ in open_tags):
+            if not token[2] or not any(t[0] == tag for t in open_tags):
                 continue
         close_block()
         if tag in VOID or token[4].endswith("/") and tag not in ("p", "div"):
@@ -119,16 +140,42 @@ def blocks(page: str) -> list[Block]:
                     del open_tags[i:]
                     break
         else:
-            _, furniture, article = open_tags[-1] if open_tags else ("", False, False)
-            article = article or tag in ("article", "main")
+            _, marks, article, around = open_tags[-1] if open_tags else NOTHING_OPEN
+            if tag == "main" or tag == "article" and not article:  # no form is around an article only to be filled in
+                marks = tuple(m for m in marks if m[1] == "hidden" or tag == "article" and m[1] == "other")
+                article, around = token.start() + 1, len(marks)
             if tag == "p" and open_tags and open_tags[-1][0] == "p":  # an open paragraph ends at the next
                 open_tags.pop()
-            open_tags.append((tag, furniture or is_furniture(tag, token[4], article), article))
+            if is_furniture(tag, token[4], bool(article)):
+                marks = (*marks, (token.start() + 1, mark_kind(tag, token[4])))
+            open_tags.append((tag, marks, article, around))
     add(page[at:])
     close_block()
+    wrappers = around_text(out)
+    for block in out:
+        block.furniture = not wrappers.issuperset(block.marks)
     return out
 
 
+def around_text(found: list[Block]) -> set[Mark]:
+    """The marked elements that hold the page's main text, so they aren't furniture.
+
+    These are the ones around the longest article if all articles stand in marked elements,
+    or a form around the page. Comments and teasers are often articles too, but shorter.
+    """
+    held: Counter[tuple[int, tuple[Mark, ...]]] = Counter()
+    for b in found:
+        if b.article:
+            if len(b.marks) == b.around:
+                held[b.article, b.marks] += len(b.text)
+        elif b.link_chars <= MOST_LINK_SHARE * len(b.text) and all(kind == "form" for _, kind in b.marks):
+            held[0, b.marks] += len(b.text) if len(b.text) >= SHORT else 0
+    if any(article and not marks for article, marks in held):
+        return set()
+    _, marks = max(held, key=lambda place: (held[place], not place[1]), default=(0, ()))
+    return {m for m in marks if m[1] != "hidden"}
+
+
 def decide(block: Block) -> bool | None:
     """True: text; False: not; None: too short or too few known words to tell."""
     if block.furniture or block.link_chars > MOST_LINK_SHARE * len(block.text):

@@ -188,6 +188,13 @@ LONG = "Katten sov hele dagen under bordet mens regnet trommet mot vinduet og in
     (f"<div><p>{LONG}</p><p>Kort.</p></div>", f"{LONG}\nKort."),
     (f"<ul><li><a href=a>Link</a></li></ul><p>{LONG}</p><ul><li><a href=b>Link</a></li></ul>", LONG),
     ("<ul><li><a href=a>Link</a></li></ul><h1>Short news</h1><p>It rains.</p>", "Short news\nIt rains."),
+    # Furniture words and forms around the page's text, and real furniture beside it.
+    (f"<div class='content-sidebar-wrap'><main><p>{LONG}</p></main><div class=sidebar>{LONG}</div></div>", LONG),
+    (f"<div class='layout no-sidebar'><p>{LONG}</p><div id=comments>{LONG}</div></div>", LONG),
+    (f"<div class='social-page'><article>{LONG}</article><div class=comments><article>Nice!</article></div></div>", LONG),
+    (f"<form action=x><nav>Menu</nav><p>{LONG}</p><footer>{LONG}</footer></form>", LONG),
+    (f"<article>{LONG}</article><aside><article>{LONG} {LONG}</article></aside>", LONG),
+    (f"<p>{LONG} {LONG}</p><form><p>{LONG}</p></form><div class=related><article>{LONG}</article></div>", f"{LONG} {LONG}"),
 ])
 def test_main_text(page, text):
     assert html_text.main_text(page) == text
