@@ -34,7 +34,9 @@ STOP_WORDS = frozenset(
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|select|head)\b[^>]*>.*?(?:</\1\s*>|$)"
+    r"|<(script|style|noscript|template|svg|iframe|textarea|select)\b[^>]*>.*?(?:</\1\s*>|$)"
+    # All else in a head has no text, so it needn't have an end. An open title ends at the next tag.
+    r"|<title\b[^>]*>(?:(?:(?!</?(?:title|head|body)\b).)*+</title\s*>|[^<]*)"
     r"|<(/?)([a-z][a-z0-9-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/][^>]*>", re.IGNORECASE | re.DOTALL)
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "

@@ -188,6 +188,9 @@ LONG = "Katten sov hele dagen under bordet mens regnet trommet mot vinduet og in
     (f"<div><p>{LONG}</p><p>Kort.</p></div>", f"{LONG}\nKort."),
     (f"<ul><li><a href=a>Link</a></li></ul><p>{LONG}</p><ul><li><a href=b>Link</a></li></ul>", LONG),
     ("<ul><li><a href=a>Link</a></li></ul><h1>Short news</h1><p>It rains.</p>", "Short news\nIt rains."),
+    # Heads without an end.
+    ("<html><head><title>A < B</title><style>p {}</style><meta charset=utf-8><body><article>One", "One"),
+    ("<head><title>Open<link rel=x><article>One<svg><title>Two</title></svg>", "One"),
     # Furniture words and forms around the page's text, and real furniture beside it.
     (f"<div class='content-sidebar-wrap'><main><p>{LONG}</p></main><div class=sidebar>{LONG}</div></div>", LONG),
     (f"<div class='layout no-sidebar'><p>{LONG}</p><div id=comments>{LONG}</div></div>", LONG),
