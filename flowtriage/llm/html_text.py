@@ -3,8 +3,8 @@
 The first pass judges each block by its length, share of stop words and share of link
 text. The second pass settles what this can't decide: long blocks are text unless they
 stand between links on a page with other text, and short blocks take the label of the
-nearest decided blocks. Blocks in page furniture (menus, footers, forms, adverts, comments)
-are never text.
+nearest decided blocks. All of an article element is text. Blocks in page furniture (menus,
+footers, forms, adverts, comments) never are.
 """
 
 from __future__ import annotations
@@ -180,12 +180,14 @@ def around_text(found: list[Block]) -> set[Mark]:
 
 def decide(block: Block) -> bool | None:
     """True: text; False: not; None: too short or too few known words to tell."""
-    if block.furniture or block.link_chars > MOST_LINK_SHARE * len(block.text):
+    if block.furniture or block.article:  # an article's links are part of it
+        return not block.furniture
+    if block.link_chars > MOST_LINK_SHARE * len(block.text):
         return False
     words = block.text.lower().split()
     if len(block.text) < SHORT:
         return None
-    return True if block.article or sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_SHARE * len(words) else None
+    return True if sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_SHARE * len(words) else None
 
 
 def settle_long(found: list[Block], labels: list[bool | None]) -> list[bool | None]:
@@ -219,8 +221,8 @@ def main_text(page: str | None) -> str:
             last = (i, label)
         if label is None:
             near = [x for x in (before[i], last) if x]
-            # The nearer neighbour counts, text if both are as near; an article's own short blocks are text.
-            label = found[i].article or bool(near) and min((abs(i - j), not good) for j, good in near)[1] is False
+            # The nearer neighbour counts, text if both are as near.
+            label = bool(near) and min((abs(i - j), not good) for j, good in near)[1] is False
         if label:
             kept.append(found[i].text)
     return "\n".join(reversed(kept))

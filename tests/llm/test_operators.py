@@ -188,6 +188,8 @@ LONG = "Katten sov hele dagen under bordet mens regnet trommet mot vinduet og in
     (f"<div><p>{LONG}</p><p>Kort.</p></div>", f"{LONG}\nKort."),
     (f"<ul><li><a href=a>Link</a></li></ul><p>{LONG}</p><ul><li><a href=b>Link</a></li></ul>", LONG),
     ("<ul><li><a href=a>Link</a></li></ul><h1>Short news</h1><p>It rains.</p>", "Short news\nIt rains."),
+    ("<article><h1><a href=x>Linked headline</a></h1><p>One</p><ol><li><a href=y>A source</a></li></ol><nav><a href=z>Next</a></nav></article>",
+     "Linked headline\nOne\nA source"),
     # Heads without an end.
     ("<html><head><title>A < B</title><style>p {}</style><meta charset=utf-8><body><article>One", "One"),
     ("<head><title>Open<link rel=x><article>One<svg><title>Two</title></svg>", "One"),
