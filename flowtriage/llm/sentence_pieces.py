@@ -27,6 +27,10 @@ SPACE = "▁"
 #: Piece types of a model file.
 UNKNOWN, CONTROL, BYTE = 2, 3, 6
 BPE = 2
+#: Characters of words whose ids a worker keeps at hand; beyond that it starts afresh.
+MEMO_CHARACTERS = 8_000_000
+#: Characters of text whose results a task holds before it hands them on.
+BLOCK = 1 << 20
 
 
 def message(data: bytes) -> Iterator[tuple[int, int | float | bytes]]:
@@ -107,6 +111,11 @@ class SentencePieces:
                          else t.replace(SPACE, " ").encode() for t, k, b in zip(texts, kinds, byte_of)]
         # The texts that the library merges are normalised already: it gets an empty map and no rules.
         self.merger = SentencePieceProcessor(model_proto=model + b"\x1a\x06\x12\x00\x18\x00\x20\x00")
+        self.starts_word = np.array([t.startswith(SPACE) for t in texts])
+        #: Whether words are merged apart from each other: no piece goes on behind a space that follows something else.
+        self.by_word = not any(SPACE in t.lstrip(SPACE) for t in texts)
+        self.memo: dict[str, bytes] = {}
+        self.held = 0
 
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """The text to merge, and for each of its characters and its end the original byte it starts at."""
@@ -144,13 +153,29 @@ class SentencePieces:
             end = kept.pop()
         return "".join([text[i] for i in kept]), starts[[*kept, end]]
 
+    def merge(self, normal: str) -> np.ndarray:
+        """The ids of a normalised text. Words between single spaces are merged once and remembered."""
+        if not self.by_word or normal[:1] != SPACE or normal[-1:] == SPACE or SPACE * 2 in normal:
+            return np.array(self.merger.encode(normal), "<i4")
+        words = normal[1:].split(SPACE)
+        if self.held > MEMO_CHARACTERS:
+            self.memo.clear()
+            self.held = 0
+        if new := list(set(words).difference(self.memo)):
+            together = SPACE + SPACE.join(new)
+            ids = np.array(self.merger.encode(together), "<i4")
+            ends, data = [*(4 * np.flatnonzero(self.starts_word[ids])).tolist(), 4 * len(ids)], ids.tobytes()
+            self.memo.update((word, data[a:b]) for word, a, b in zip(new, ends, ends[1:]))
+            self.held += len(together)
+        return np.frombuffer(b"".join(map(self.memo.__getitem__, words)), "<i4")
+
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``text``, and n + 1 byte offsets: piece i spans from offset i to offset i + 1.
 
         The bytes of a character without a piece of its own are pieces too; the last of them spans it.
         """
         normal, starts = self.normalise(text)
-        ids = np.array(self.merger.encode(normal), np.int32)
+        ids = self.merge(normal)
         characters = self.characters[ids]
         if (byte := self.is_byte[ids]).any():
             characters[byte] = ~np.append(self.inside[ids[1:]], False)[byte]
@@ -177,19 +202,26 @@ def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", t
     with open(model_path, "rb") as f:
         shared = docs.sparkSession.sparkContext.broadcast({"model": f.read()})
 
-    @F.pandas_udf("ids array<int>, offsets array<int>, decoded string")
-    def transcode(texts: pd.Series) -> pd.DataFrame:
+    def transcode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # A worker process keeps a broadcast value, and with it the tables and memo, for all its tasks.
         pieces = shared.value.get("pieces") or SentencePieces(shared.value["model"])
         shared.value["pieces"] = pieces
-        rows = []
-        for text in texts:
-            ids, offsets = pieces.encode(text or "")
-            ids = np.append(ids, np.int32(pieces.end_id))
-            rows.append((ids, np.append(offsets, offsets[-1]), pieces.decode(ids.tolist())))
-        return pd.DataFrame(rows, columns=["ids", "offsets", "decoded"])
-
-    return docs.select(F.col(id_col).alias("doc_id"), transcode(text_col).alias("out")).select("doc_id", "out.*")
+        for batch in batches:
+            texts = batch["text"].fillna("")
+            for _, block in texts.groupby(texts.str.len().cumsum() // BLOCK):
+                rows = []
+                for text in block:
+                    ids, offsets = pieces.encode(text)
+                    ids = np.append(ids, np.int32(pieces.end_id))
+                    rows.append((ids, np.append(offsets, offsets[-1]), pieces.decode(ids.tolist())))
+                out = pd.DataFrame(rows, columns=["ids", "offsets", "decoded"], index=block.index)
+                yield out.assign(doc_id=batch["doc_id"])
+
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    # As text, ids keep all digits beside nulls.
+    out = docs.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
+        transcode, "doc_id string, ids array<int>, offsets array<int>, decoded string")
+    return out.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def round_trip_documents(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
