@@ -18,7 +18,7 @@ from flowtriage.functions import route
 from flowtriage.schema import ALERT_SCORE_SCHEMA
 from flowtriage.session import work_dir
 from flowtriage.sources.tables import table_path
-from flowtriage.streaming.common import compact_keyed, keyed_current, read_stream, run_available
+from flowtriage.streaming.common import keyed_current, read_stream, run_available
 
 ROW = ["flow_id", "model_version", "scored_at", "threat_score"]
 
@@ -40,18 +40,10 @@ COLS = ROW + ["routing_decision"]
 
 
 def keyed_view(spark: SparkSession, sink: str) -> DataFrame:
-    """The sink as a table keyed by alert_id: each alert's row from its latest batch.
-
-    Reads the newest snapshot (if any) and only the batches after it.
-    """
+    """The sink as a table keyed by alert_id: each alert's row from its latest batch."""
     return keyed_current(spark, sink, ["alert_id"], COLS)
 
 
-def compact(spark: SparkSession, sink: str) -> int | None:
-    """Snapshot the keyed table up to the newest batch; returns that batch id."""
-    return compact_keyed(spark, sink, ["alert_id"], COLS)
-
-
 def stream_route_alerts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Route the feed as a stream and return the keyed sink's current rows."""
     out = out or work_dir(spark, "route-stream")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -40,41 +41,11 @@ def run_available(query_builder, checkpoint: str):
     return q
 
 
-# --- Keyed change logs -------------------------------------------------------------
-# A micro-batch writes its changed keys to <sink>/batch_id=N (replaced if the batch is
-# re-run).  The current table takes each key's row from its latest batch; a snapshot in
-# <sink>_snapshots/upto=B lets readers skip batches up to B.
-
-
-def _snapshots(sink: str) -> str:
-    return f"{sink.rstrip('/')}_snapshots"
-
-
-def _latest_snapshot(spark: SparkSession, sink: str) -> int | None:
-    folder = _snapshots(sink)
-    if not path_exists(spark, folder):
-        return None
-    row = spark.read.parquet(folder).agg({"upto": "max"}).first()
-    return None if row is None or row[0] is None else int(row[0])
-
-
 def keyed_current(spark: SparkSession, sink: str, keys: list[str], cols: list[str]) -> DataFrame:
-    """Each key's row from its latest batch, reading the newest snapshot plus later batches."""
-    from pyspark.sql import functions as F
+    """Each key's row from its latest batch.
 
-    upto = _latest_snapshot(spark, sink)
-    log = spark.read.option("basePath", sink).parquet(sink).select(*keys, *cols, "batch_id")
-    if upto is not None:
-        snap = spark.read.parquet(f"{_snapshots(sink)}/upto={upto}").withColumn("batch_id", F.lit(upto))
-        log = log.where(F.col("batch_id") > upto).unionByName(snap.select(*keys, *cols, "batch_id"))
+    A micro-batch writes its changed keys to ``<sink>/batch_id=N`` (replaced if it is re-run).
+    """
+    log = spark.read.option("basePath", sink).parquet(sink)
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
     return latest.select(*keys, *[F.col("_r")[c].alias(c) for c in cols])
-
-
-def compact_keyed(spark: SparkSession, sink: str, keys: list[str], cols: list[str]) -> int | None:
-    """Snapshot the current table up to the newest batch; the change log is left in place."""
-    top = spark.read.option("basePath", sink).parquet(sink).agg({"batch_id": "max"}).first()[0]
-    if top is None:
-        return None
-    keyed_current(spark, sink, keys, cols).write.mode("overwrite").parquet(f"{_snapshots(sink)}/upto={int(top)}")
-    return int(top)

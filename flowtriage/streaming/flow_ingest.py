@@ -1,11 +1,11 @@
 """Streaming ingestion of flow records into the flow store, re-deliveries dropped.
 
 Each micro-batch collapses its own copies of a flow to the earliest
-delivery, then drops flows the store already holds.  Copies of a flow share
-its capture time, so only the store's partitions of the batch's own capture
-dates are read for that check, however late a re-send arrives.  A batch writes its own folder ``batch_id=N``, replaced
-if the batch is re-run after a failure, so a restart from the checkpoint
-neither loses nor repeats flows.
+delivery, then drops flows the store already holds.  That check reads only the
+store's flow ids, but all of them: a re-send may come at any time and differ
+from the first copy in every other column.  A batch writes its own folder
+``batch_id=N``, replaced if the batch is re-run after a failure, so a restart
+from the checkpoint neither loses nor repeats flows.
 """
 
 from __future__ import annotations
@@ -41,15 +41,10 @@ def make_batch_writer(store: str):
         spark = batch.sparkSession
         firsts = _to_store_rows(_first_deliveries(batch)).withColumn("capture_date", F.to_date("captured_at"))
         if path_exists(spark, store):
-            dates = [r[0] for r in batch.select(F.to_date("captured_at")).distinct().collect()]
             # The schema is given, since a stop during the first write leaves a folder without files.
             schema = T.StructType([*firsts.schema.fields, T.StructField("batch_id", T.IntegerType())])
-            seen = (
-                spark.read.schema(schema).option("basePath", store).parquet(store)
-                .where((F.col("batch_id") < batch_id) & F.col("capture_date").isin(dates))
-                .select("flow_id")
-            )
-            firsts = firsts.join(seen, "flow_id", "left_anti")
+            seen = spark.read.schema(schema).option("basePath", store).parquet(store).where(F.col("batch_id") < batch_id)
+            firsts = firsts.join(seen.select("flow_id"), "flow_id", "left_anti")
         firsts.write.mode("overwrite").partitionBy("capture_date").parquet(f"{store}/batch_id={batch_id}")
 
     return write_batch

@@ -1,11 +1,10 @@
 """Streaming count of scoring decisions per hour of scoring time and route.
 
-Deliveries can lag the scoring time by days, so the watermark on
-``scored_at`` is set past the longest promised lateness; within it, exact
-repeats of a decision are dropped and each (hour, route) count is updated
-as late rows arrive.  Updated counts go to a change log (``batch_id=N``
-folders, replaced on a re-run); the current count of a key is the one from
-its latest batch.
+Every decision counts once, however late it is delivered, so no watermark may
+drop it.  Instead of keeping all decisions in the stream's state, each
+micro-batch adds its new ones to a stored table: copies within the batch
+collapse, and decisions that earlier batches stored are left out.  The batch's
+counts go beside them; a count is the sum over all batches.
 """
 
 from __future__ import annotations
@@ -17,43 +16,40 @@ from flowtriage.functions import route
 from flowtriage.schema import ALERT_SCORE_SCHEMA
 from flowtriage.session import work_dir
 from flowtriage.sources.tables import table_path
-from flowtriage.streaming.alert_routing import make_upsert_writer
-from flowtriage.streaming.common import compact_keyed, keyed_current, read_stream, run_available
+from flowtriage.streaming.common import read_stream, run_available
 
-# Rows may arrive up to four days after they were scored; keep state a day longer.
-LATENESS = "5 days"
+DECISION = "alert_id long, scored_at timestamp, routing_decision string"
+COUNT = "window_start timestamp, routing_decision string, n_decisions long"
 
 
-def hourly_counts(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    decisions = (
-        stream.withWatermark("scored_at", lateness)
-        .dropDuplicatesWithinWatermark(["alert_id", "scored_at"])
-        .withColumn("routing_decision", route("threat_score"))
-    )
-    counts = decisions.groupBy(F.window("scored_at", "1 hour"), "routing_decision").agg(
-        F.count("*").alias("n_decisions"))
-    return counts.select(F.col("window.start").alias("window_start"), "routing_decision", "n_decisions")
+def make_count_writer(sink: str):
+    """Write a batch's new decisions, then their counts, each to a folder of the batch (replaced if it is re-run)."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark, mine = batch.sparkSession, f"{sink}/decisions/batch_id={batch_id}"
+        new = batch.groupBy("alert_id", "scored_at").agg(F.min(F.struct("received_at", "threat_score")).alias("first")).select(
+            "alert_id", "scored_at", route("first.threat_score").alias("routing_decision"))
+        if batch_id:
+            first, last = batch.agg(F.min("scored_at"), F.max("scored_at")).first()
+            seen = spark.read.schema(f"{DECISION}, batch_id int").parquet(f"{sink}/decisions").where(
+                (F.col("batch_id") < batch_id) & F.col("scored_at").between(F.lit(first), F.lit(last)))
+            new = new.join(seen.select("alert_id", "scored_at"), ["alert_id", "scored_at"], "left_anti")
+        new.write.mode("overwrite").parquet(mine)
+        counts = spark.read.schema(DECISION).parquet(mine).groupBy(
+            F.date_trunc("hour", "scored_at").alias("window_start"), "routing_decision").agg(F.count("*").alias("n_decisions"))
+        counts.write.mode("overwrite").parquet(f"{sink}/counts/batch_id={batch_id}")
 
-
-KEYS = ["window_start", "routing_decision"]
+    return write_batch
 
 
 def current_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """Each (hour, route) count from its latest batch (newest snapshot plus later batches)."""
-    cur = keyed_current(spark, sink, KEYS, ["n_decisions"])
-    return cur.select(*KEYS, F.col("n_decisions").cast("long"))
-
-
-def compact(spark: SparkSession, sink: str) -> int | None:
-    """Snapshot the current counts up to the newest batch."""
-    return compact_keyed(spark, sink, KEYS, ["n_decisions"])
+    """Decisions per hour and route over all batches."""
+    return spark.read.schema(COUNT).parquet(f"{sink}/counts").groupBy("window_start", "routing_decision").agg(
+        F.sum("n_decisions").alias("n_decisions"))
 
 
 def stream_hourly_route_counts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Run the hourly count stream over the feed and return the current counts."""
     out = out or work_dir(spark, "hourly-stream")
     stream = read_stream(spark, table_path(base, "alert_scores"), ALERT_SCORE_SCHEMA)
-    writer = hourly_counts(stream).writeStream.outputMode("update").foreachBatch(
-        make_upsert_writer(f"{out}/sink"))
-    run_available(writer, f"{out}/checkpoint")
+    run_available(stream.writeStream.foreachBatch(make_count_writer(f"{out}/sink")), f"{out}/checkpoint")
     return current_counts(spark, f"{out}/sink")

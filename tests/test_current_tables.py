@@ -39,5 +39,7 @@ def test_a_late_re_send_is_stored_once(spark, data_dir, tmp_path):
     write = flow_ingest.make_batch_writer(store)
     (tmp_path / "store").mkdir()  # as a stop during the first write leaves it
     write(flows, 0)
-    write(flows.orderBy("flow_id").limit(50).withColumn("ingested_at", F.expr("ingested_at + interval 40 days")), 1)
+    late = flows.orderBy("flow_id").limit(50).withColumn("ingested_at", F.expr("ingested_at + interval 40 days"))
+    write(late, 1)
+    write(late.withColumn("captured_at", F.expr("captured_at + interval 1 day")), 2)
     assert flow_ingest.read_store(spark, store).count() == flows.count()
