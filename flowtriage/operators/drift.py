@@ -7,7 +7,7 @@ and scored once for every period together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowtriage.schema import DRIFT_PERIODS, RETRAIN_RECALL_THRESHOLD
@@ -77,3 +77,64 @@ def drift_series(metrics: DataFrame) -> DataFrame:
         "period", "position", "drift_level",
         F.inline(F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).alias("value")) for n in names])),
     ).select("period", "metric", "position", "drift_level", "value")
+
+
+#: Score bins of the stability index, and the share that stands for an empty bin.
+SCORE_BINS = 10
+EMPTY_SHARE = 0.0001
+
+
+def score_drift(alerts: DataFrame) -> DataFrame:
+    """Per model and day: scores, and their population stability index against the model's first seven days.
+
+    Each delivered scoring counts once; those without a usable score don't count.
+    """
+    score = F.col("threat_score")
+    # The latest model_version in text order where copies of a scoring disagree.
+    scorings = alerts.groupBy("alert_id", "scored_at").agg(F.max(F.struct("model_version", "threat_score")).alias("r")).select(
+        "scored_at", "r.*").where(score.isNotNull() & ~F.isnan(score))
+    place = sum(F.when(score >= i / SCORE_BINS, 1).otherwise(0) for i in range(1, SCORE_BINS))
+    # One row per model and day from here on.
+    days = scorings.groupBy("model_version", F.to_date("scored_at").alias("scored_date")).agg(
+        F.count("*").alias("n_scores"), *[F.count_if(place == i).alias(f"bin{i}") for i in range(SCORE_BINS)])
+    model = Window.partitionBy("model_version")
+    days = days.withColumn("first_week", F.date_diff("scored_date", F.min("scored_date").over(model)) < 7)
+
+    def share(part, whole):
+        return F.when(part > 0, part / whole).otherwise(EMPTY_SHARE)
+
+    def reference(c):
+        return F.sum(F.when(F.col("first_week"), F.col(c))).over(model)
+
+    days = days.select("*", reference("n_scores").alias("all"), *[reference(f"bin{i}").alias(f"ref{i}") for i in range(SCORE_BINS)])
+    terms = [(share(F.col(f"bin{i}"), F.col("n_scores")), share(F.col(f"ref{i}"), F.col("all"))) for i in range(SCORE_BINS)]
+    return days.select("model_version", "scored_date", "n_scores", sum((p - q) * F.ln(p / q) for p, q in terms).alias("psi"))
+
+
+def week_of(first_day, time_col: str = "captured_at"):
+    """Number of the seven-day period, counted from ``first_day``, that a time falls in."""
+    return F.floor(F.date_diff(F.to_date(time_col), first_day) / 7).cast("int")
+
+
+def observed_intensity(clean: DataFrame, targets: list[tuple[str, str, int]]) -> DataFrame:
+    """Per week and feature, how far malicious flows have moved from their first week's mean to the benign mean.
+
+    ``clean`` has clean flows with captured_at; ``targets`` are (display name, column, rank).
+    """
+    first_day = clean.agg(F.to_date(F.min("captured_at"))).first()[0]
+    malicious = F.col("label") == 1
+    columns = [c for _, c, _ in targets]
+    # One row per week from here on.
+    weeks = clean.groupBy(week_of(F.lit(first_day)).alias("week")).agg(
+        F.count_if(malicious).alias("n_malicious"), *[F.avg(F.when(malicious, F.col(c))).alias(f"mean_{c}") for c in columns],
+        *[f(F.when(~malicious, F.col(c))).alias(f"{name}_{c}") for c in columns for name, f in (("sum", F.sum), ("count", F.count))])
+    weeks = weeks.select("week", "n_malicious", F.inline(F.array(*[F.struct(
+        F.lit(name).alias("feature"), F.col(f"mean_{c}").alias("malicious_mean"), F.col(f"sum_{c}").alias("total"),
+        F.col(f"count_{c}").alias("n")) for name, c, _ in targets])))
+    feature = Window.partitionBy("feature")
+    weeks = weeks.select("*", F.try_divide(F.sum("total").over(feature), F.sum("n").over(feature)).alias("benign_mean"), F.min_by(
+        "malicious_mean", F.when(F.col("n_malicious") > 0, F.col("week"))).over(feature).alias("start"))
+    moved = F.try_divide(F.col("start") - F.col("malicious_mean"), F.col("start") - F.col("benign_mean"))
+    return weeks.where(F.col("n_malicious") > 0).select(
+        F.date_add(F.lit(first_day), F.col("week") * 7).alias("week_start"), "feature", "n_malicious", "malicious_mean", "benign_mean",
+        (moved + 0.0).alias("observed_intensity"))

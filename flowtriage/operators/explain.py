@@ -104,16 +104,16 @@ def shap_global_importance(shap_rows: DataFrame, names: list[str]) -> DataFrame:
     return long.select("feature", "mean_abs_shap", "mean_shap", F.row_number().over(w).cast("int").alias("rank"))
 
 
-def reason_frequency(reasons: DataFrame, scored: DataFrame) -> DataFrame:
-    """Per (route, feature): flows with it among their top reasons, how many pushed risk up, share."""
-    routed = scored.select("flow_id", route("threat_score").alias("routing_decision"))
-    per_route = routed.groupBy("routing_decision").agg(F.count("*").alias("route_flows"))
-    joined = reasons.join(routed, "flow_id")
-    counts = joined.groupBy("routing_decision", "feature").agg(
+def reason_frequency(reasons: DataFrame) -> DataFrame:
+    """Per (route, feature): flows with it among their top reasons, how many pushed risk up, share.
+
+    ``reasons`` has each flow's reasons with its ``threat_score``.
+    """
+    counts = reasons.groupBy(route("threat_score").alias("routing_decision"), "feature").agg(
         F.count("*").alias("n_flows"),
         F.count_if(F.col("shap") > 0).alias("n_increased"),
+        F.count_if(F.col("reason_rank") == 1).alias("led"),
     )
-    return counts.join(F.broadcast(per_route), "routing_decision").select(
-        "routing_decision", "feature", F.col("n_flows").cast("long"), F.col("n_increased").cast("long"),
-        (F.col("n_flows") / F.col("route_flows")).alias("share"),
-    )
+    # Every flow has one first reason.
+    route_flows = F.sum("led").over(Window.partitionBy("routing_decision"))
+    return counts.select("routing_decision", "feature", "n_flows", "n_increased", (F.col("n_flows") / route_flows).alias("share"))

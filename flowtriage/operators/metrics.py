@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtriage.functions import round_half_even, safe_ratio
+from flowtriage.operators.numbering import running_totals
 
 METRIC_COLUMNS = ["accuracy", "precision_malicious", "recall_malicious", "f1_malicious"]
 
@@ -43,22 +44,23 @@ def metric_columns(rounded: int | None = None) -> list[Column]:
 
 def binary_metrics(scored: DataFrame, by: list[str] | None = None, rounded: int | None = None) -> DataFrame:
     """Counts and accuracy, precision, recall and F1 of the malicious class per group."""
-    by = by or []
-    c = confusion_counts(scored, by)
-    return c.select(*by, *[F.col(x).cast("long") for x in ("n", "tp", "fp", "tn", "fn")], *metric_columns(rounded))
+    return metrics_of(confusion_counts(scored, by), by, rounded)
 
 
-def confusion_matrix(scored: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Four cells per group, empty cells as 0."""
-    by = by or []
-    cells = scored.groupBy(*by, "true_label", "predicted_label").agg(F.count("*").alias("n_flows"))
-    grid = scored.select(*by).distinct().crossJoin(
-        F.broadcast(scored.sparkSession.createDataFrame(
-            [(0, 0), (0, 1), (1, 0), (1, 1)], "true_label int, predicted_label int"))
-    )
-    return grid.join(cells, by + ["true_label", "predicted_label"], "left").select(
-        *by, "true_label", "predicted_label", F.coalesce("n_flows", F.lit(0)).cast("long").alias("n_flows")
-    )
+def metrics_of(counts: DataFrame, by: list[str] | None = None, rounded: int | None = None) -> DataFrame:
+    """The metrics of :func:`binary_metrics` from confusion counts."""
+    return counts.select(*(by or []), *[F.col(x).cast("long") for x in ("n", "tp", "fp", "tn", "fn")], *metric_columns(rounded))
+
+
+def confusion_matrix(scored: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Four cells per row of ``groups`` (by its columns), or over all rows; empty cells as 0."""
+    by = groups.columns if groups is not None else []
+    counts = confusion_counts(scored, by)
+    if groups is not None:
+        counts = groups.join(counts, by, "left")
+    cells = F.array(*[F.struct(F.lit(t).alias("true_label"), F.lit(p).alias("predicted_label"), F.coalesce(c, F.lit(0)).cast("long").alias(
+        "n_flows")) for t, p, c in ((0, 0, "tn"), (0, 1, "fp"), (1, 0, "fn"), (1, 1, "tp"))])
+    return counts.select(*by, F.inline(cells))
 
 
 def classification_report(scored: DataFrame) -> DataFrame:
@@ -105,17 +107,12 @@ def classification_report(scored: DataFrame) -> DataFrame:
     return rows.select(F.inline(all_rows))
 
 
-AUC_BUCKETS = 4096
-
-
 def roc_auc(scored: DataFrame, by: list[str] | None = None, score_col: str = "threat_score",
             label_col: str = "true_label") -> DataFrame:
     """Exact ROC AUC per group: pairs ranked by score, ties counting one half.
 
     Scores collapse to (group, score) counts first, so repeated scores cost
-    nothing.  The running count of negatives below each score is built from
-    per-bucket totals (buckets are score ranges, a small table) plus a window
-    inside each (group, bucket); no window ever spans a whole group.
+    nothing; negatives below each score are a running total over score ranges.
     """
     by = by or []
     s = F.col(score_col)
@@ -123,21 +120,15 @@ def roc_auc(scored: DataFrame, by: list[str] | None = None, score_col: str = "th
     per_score = valid.groupBy(*by, s.alias("s")).agg(
         F.count_if(F.col(label_col) == 1).alias("pos"), F.count_if(F.col(label_col) == 0).alias("neg")
     )
-    bucket = F.least(F.greatest(F.floor(F.col("s") * AUC_BUCKETS), F.lit(-1)), F.lit(AUC_BUCKETS)).cast("int")
-    per_score = per_score.withColumn("b", bucket)
-    bucket_neg = per_score.groupBy(*by, "b").agg(F.sum("neg").alias("bneg"))
-    wb = Window.partitionBy(*by).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    # At most (groups x buckets) rows: bounded by the bucket count, not the data.
-    offsets = bucket_neg.select(*by, "b", F.coalesce(F.sum("bneg").over(wb), F.lit(0)).alias("neg_before_bucket"))
-    ws = Window.partitionBy(*by, "b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (
-        per_score.join(F.broadcast(offsets) if not by else offsets, by + ["b"])
-        .withColumn("neg_below", F.col("neg_before_bucket") + F.coalesce(F.sum("neg").over(ws), F.lit(0)))
-    )
+    return _auc(running_totals(per_score, by, ["s"], {"neg_upto": F.col("neg")}).withColumn(
+        "neg_below", F.col("neg_upto") - F.col("neg")), by)
+
+
+def _auc(ranked: DataFrame, by: list[str]) -> DataFrame:
+    """The area from rows with ``pos``, ``neg`` and ``neg_below``; null without both classes."""
     agg = ranked.groupBy(*by).agg(
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("u"),
-        F.sum("pos").alias("P"),
-        F.sum("neg").alias("N"),
+        F.sum("pos").alias("P"), F.sum("neg").alias("N"),
     )
     return agg.select(*by, F.when((F.col("P") > 0) & (F.col("N") > 0),
                                   F.col("u") / (F.col("P").cast("double") * F.col("N"))).alias("auc"))
@@ -159,9 +150,4 @@ def approx_roc_auc(scored: DataFrame, by: list[str] | None = None, bins: int = 1
     )
     w = Window.partitionBy(*by).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     ranked = binned.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
-    agg = ranked.groupBy(*by).agg(
-        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("u"),
-        F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-    )
-    return agg.select(*by, F.when((F.col("P") > 0) & (F.col("N") > 0),
-                                  F.col("u") / (F.col("P").cast("double") * F.col("N"))).alias("auc"))
+    return _auc(ranked, by)

@@ -46,3 +46,21 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_number",
         name, (F.col("_off") + F.col("_pos") + F.lit(start)).cast("long")
     )
     return out.drop("_pid", "_mid", "_pos", "_off")
+
+
+def running_totals(df: DataFrame, group: list[str], order: list[str], totals: dict[str, Column]) -> DataFrame:
+    """Add running sums over each group's rows in ``order``, the row itself included.
+
+    The rows are range-partitioned on group and order, so a group of any size spreads over
+    many tasks; each task sums its own range and starts where the ranges before it end.
+    Group columns must not be null.
+    """
+    ranged = stored(stored(df, "unsorted").repartitionByRange(_num_partitions(df), *group, *order)
+                    .withColumn("_part", F.spark_partition_id()), "ranges")
+    so_far = Window.partitionBy(*group, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per group and range that it spans.
+    starts = ranged.groupBy(*group, "_part").agg(*[F.sum(c).alias(name) for name, c in totals.items()]).select(
+        *group, "_part", *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_before_{name}") for name in totals])
+    return ranged.join(starts, [*group, "_part"]).select(
+        *df.columns, *[(F.sum(c).over(so_far) + F.col(f"_before_{name}")).alias(name) for name, c in totals.items()])

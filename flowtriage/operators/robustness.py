@@ -9,9 +9,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from flowtriage.functions import round_half_even
 from flowtriage.operators.selection import seeded_cutoffs, drawn
@@ -98,17 +97,21 @@ def flip_labels(train: DataFrame, fractions=POISON_FRACTIONS, seed: int = DEFAUL
     Draws for different fractions are independent (the hash is salted with
     the fraction) and uniform over both classes.
     """
-    spark = train.sparkSession
-    n = train.count()
-    ks = flip_counts(n, fractions)
-    fr = spark.createDataFrame([(f,) for f in ks], T.StructType([T.StructField("poison_fraction", T.DoubleType())]))
-    # The fraction table is a short parameter list.
-    crossed = train.crossJoin(F.broadcast(fr))
-    tag = F.concat(F.lit("poison:"), F.col("poison_fraction").cast("string"))
-    cut = seeded_cutoffs(crossed, id_col, "poison_fraction", ks, seed, tag)
-    flipped = drawn("poison_fraction", cut, id_col, seed, tag)
-    return crossed.select(
-        "poison_fraction", id_col, F.col("label").cast("int").alias("label"),
-        F.when(flipped, 1 - F.col("label")).otherwise(F.col("label")).cast("int").alias("poisoned_label"),
-        flipped.alias("flipped"),
+    draws = F.array(*[F.struct(F.lit(f).alias("poison_fraction"), flipped.alias("flipped"))
+                      for f, _, flipped in flip_predicates(train, fractions, seed, id_col)])
+    return train.select(id_col, F.col("label").cast("int").alias("label"), F.inline(draws)).select(
+        "poison_fraction", id_col, "label",
+        F.when(F.col("flipped"), 1 - F.col("label")).otherwise(F.col("label")).cast("int").alias("poisoned_label"),
+        "flipped",
     )
+
+
+def flip_predicates(train: DataFrame, fractions=POISON_FRACTIONS, seed: int = DEFAULT_SEED,
+                    id_col: str = "flow_id") -> list[tuple[float, int, Column]]:
+    """Per fraction, ascending: the fraction, its number of flips, and whether a row's label flips."""
+    out, everyone = [], F.lit(0)
+    for fraction, k in sorted(flip_counts(train.count(), fractions).items()):
+        tag = f"poison:{fraction}"
+        cutoff = seeded_cutoffs(train, id_col, everyone, {0: k}, seed, tag)
+        out.append((fraction, k, drawn(everyone, cutoff, id_col, seed, tag)))
+    return out

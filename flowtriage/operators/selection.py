@@ -205,11 +205,11 @@ def _tag(tag: str | Column) -> Column:
     return F.lit(tag) if isinstance(tag, str) else tag
 
 
-def _in_group(group_col: str, g) -> Column:
-    return F.col(group_col).eqNullSafe(F.lit(g))
+def _group(group_col: str | Column) -> Column:
+    return F.col(group_col) if isinstance(group_col, str) else group_col
 
 
-def seeded_cutoffs(df: DataFrame, id_col: str, group_col: str, quotas: dict, seed: int,
+def seeded_cutoffs(df: DataFrame, id_col: str, group_col: str | Column, quotas: dict, seed: int,
                    tag: str | Column) -> dict:
     """Per group, the ``quota``-th smallest ``(hash, id)`` pair.
 
@@ -223,7 +223,7 @@ def seeded_cutoffs(df: DataFrame, id_col: str, group_col: str, quotas: dict, see
     holds its cutoff; only a band of at most ``SMALL_BAND`` rows is ranked.
     """
     keyed = df.select(
-        F.col(group_col).alias("_grp"),
+        _group(group_col).alias("_grp"),
         F.col(id_col).alias("_id"),
         _hash_with_tag(seed, _tag(tag), F.col(id_col)).alias("_h"),
     )
@@ -299,7 +299,7 @@ def _rank_in_band(keyed: DataFrame, band: dict) -> dict:
     return {r["_grp"]: (int(r["_h"]), int(r["_id"])) for r in rows}
 
 
-def drawn(group_col: str, cutoffs: dict, id_col: str, seed: int, tag: str | Column) -> Column:
+def drawn(group_col: str | Column, cutoffs: dict, id_col: str, seed: int, tag: str | Column) -> Column:
     """Boolean column: the row's (hash, id) is within its group's cutoff."""
     h = _hash_with_tag(seed, _tag(tag), F.col(id_col))
     expr = F.lit(False)
@@ -308,7 +308,7 @@ def drawn(group_col: str, cutoffs: dict, id_col: str, seed: int, tag: str | Colu
             continue
         hc, ic = c
         inside = (h < F.lit(hc)) | ((h == F.lit(hc)) & (F.col(id_col) <= F.lit(ic)))
-        expr = F.when(_in_group(group_col, g), inside).otherwise(expr)
+        expr = F.when(_group(group_col).eqNullSafe(F.lit(g)), inside).otherwise(expr)
     return expr
 
 

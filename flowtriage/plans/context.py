@@ -29,6 +29,10 @@ class Inputs:
     def alerts(self) -> DataFrame:
         return tables.alert_scores(self.spark, self.base)
 
+    @cached_property
+    def verdicts(self) -> DataFrame:
+        return tables.analyst_verdicts(self.spark, self.base)
+
     @cached_property
     def registry(self) -> DataFrame:
         return tables.model_registry(self.spark, self.base)
@@ -47,7 +51,15 @@ class Inputs:
 
     @cached_property
     def forests(self) -> dict[str, Forest]:
-        return load_forests(self.spark, self.nodes, self.registry)
+        """Every registered model's forest; models without node rows have none."""
+        return load_forests(self.nodes, self.registry)
+
+    def forest(self, version: str) -> Forest:
+        """One model's forest; other models' node tables aren't read, so they can't stop it."""
+        forests = load_forests(self.nodes, self.registry, [version])
+        if version not in forests:
+            raise ValueError(f"model {version} has no node rows")
+        return forests[version]
 
     @cached_property
     def active_version(self) -> str:
@@ -55,14 +67,16 @@ class Inputs:
 
     @cached_property
     def active(self) -> Forest:
-        """The active forest; other models' node tables aren't read, so they can't stop it."""
-        own = F.col("model_version") == self.active_version
-        return load_forests(self.spark, self.nodes.where(own), self.registry.where(own))[self.active_version]
+        return self.forest(self.active_version)
 
     def clean(self, extra: list[str] | None = None) -> DataFrame:
         """Clean flows: one row per flow, label, features with exact-median fills."""
         return prep.clean_flows(self.records, extra)
 
+    def split(self) -> DataFrame:
+        """Processed flows (clean flows, each distinct one once) with ``is_test``, the hold-out flag."""
+        return prep.stratified_split(prep.drop_duplicate_rows(self.clean()))
+
     @cached_property
     def importances(self) -> DataFrame:
         return importance.feature_importances(self.nodes, self.registry)

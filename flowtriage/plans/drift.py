@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtriage.operators import drift, metrics, robustness, scoring
+from flowtriage.operators import drift, metrics, prep, robustness, scoring
 from flowtriage.plans.context import Inputs
-from flowtriage.plans.robustness import write_json
+from flowtriage.plans.robustness import fit_to_node_table, forest_of, write_json
 from flowtriage.schema import FEATURES, RETRAIN_RECALL_THRESHOLD
-from flowtriage.session import work_dir
+from flowtriage.session import stored, work_dir
 
 # Column order of the per-period and per-day quality tables.
 QUALITY_COLUMNS = ["accuracy", "recall_malicious", "precision_malicious", "f1_malicious"]
@@ -21,24 +21,31 @@ def drift_schedule(spark: SparkSession, base: str) -> DataFrame:
     return drift.drift_schedule(spark, inp.targets())
 
 
-def _drifted(inp: Inputs) -> DataFrame:
-    clean = inp.clean()
+def _drifted(inp: Inputs, clean: DataFrame, moving: DataFrame) -> DataFrame:
+    """Copies of ``moving`` per period, drifted toward the benign means of ``clean``."""
     targets = inp.targets()
     centroid = robustness.centroid_values(robustness.class_centroid(clean, targets), targets)
     schedule = drift.drift_schedule(inp.spark, targets)
-    return drift.apply_drift(clean, schedule, centroid, targets, FEATURES)
+    return drift.apply_drift(moving, schedule, centroid, targets, FEATURES)
 
 
 def apply_drift(spark: SparkSession, base: str) -> DataFrame:
     """Drifted copies of the clean flows, one per period."""
-    d = _drifted(Inputs(spark, base))
-    return d.select("period", "flow_id", "label", *FEATURES)
+    inp = Inputs(spark, base)
+    clean = inp.clean()
+    return _drifted(inp, clean, clean).select("period", "flow_id", "label", *FEATURES)
 
 
 def _period_metrics(inp: Inputs) -> DataFrame:
-    scored = scoring.score(_drifted(inp), inp.active)
-    return metrics.binary_metrics(scored, ["period", "position", "drift_level"], rounded=3).select(
-        "period", "position", "drift_level", *QUALITY_COLUMNS)
+    """Quality per period.  Benign flows don't drift, so they are scored once for all periods."""
+    by, clean = ["period", "position", "drift_level"], inp.clean()
+    benign = metrics.confusion_counts(scoring.score(clean.where(F.col("label") == 0), inp.active))
+    replayed = _drifted(inp, clean, clean.where(F.col("label") == 1))
+    malicious = metrics.confusion_counts(scoring.score(replayed, inp.active), by)
+    # The periods are a short parameter list, the benign counts one row.
+    counts = malicious.unionByName(drift.period_table(inp.spark).crossJoin(benign))
+    counts = counts.groupBy(*by).agg(*[F.sum(c).alias(c) for c in ("n", "tp", "fp", "tn", "fn")])
+    return metrics.metrics_of(counts, by, rounded=3).select(*by, *QUALITY_COLUMNS)
 
 
 def period_metrics(spark: SparkSession, base: str) -> DataFrame:
@@ -81,8 +88,12 @@ def metrics_by_capture_day(spark: SparkSession, base: str,
 def drift_monitoring(spark: SparkSession, base: str, out: str | None = None,
                      threshold: float = RETRAIN_RECALL_THRESHOLD) -> DataFrame:
     """Stage six: per-period metrics with the retraining flag; writes the drift report and series."""
-    inp = Inputs(spark, base)
-    out = out or work_dir(spark, "drift")
+    return store_monitoring(Inputs(spark, base), out or work_dir(spark, "drift"), threshold)
+
+
+def store_monitoring(inp: Inputs, out: str, threshold: float = RETRAIN_RECALL_THRESHOLD) -> DataFrame:
+    """Replay drift over the flows of ``inp`` and write metrics, report, series and triggers to ``out``."""
+    spark = inp.spark
     pm = _period_metrics(inp)
     pm.write.mode("overwrite").parquet(f"{out}/period_metrics")
     pm = spark.read.parquet(f"{out}/period_metrics")
@@ -90,3 +101,45 @@ def drift_monitoring(spark: SparkSession, base: str, out: str | None = None,
     drift.drift_series(pm).write.mode("overwrite").parquet(f"{out}/drift_series")
     drift.retrain_triggers(pm, threshold).write.mode("overwrite").json(f"{out}/retrain_triggers")
     return pm.withColumn("retrain", F.col("recall_malicious") < threshold)
+
+
+def score_drift_by_model(spark: SparkSession, base: str) -> DataFrame:
+    """Daily shift of each model's feed scores against its own first week (population stability index)."""
+    return drift.score_drift(Inputs(spark, base).alerts)
+
+
+def observed_drift_intensity(spark: SparkSession, base: str) -> DataFrame:
+    """How far real attacks have moved toward benign averages, per week and important feature."""
+    inp = Inputs(spark, base)
+    return drift.observed_intensity(inp.clean(["captured_at"]), inp.targets())
+
+
+BACKTEST = ("week_start date, n_train long, n_test long, active_accuracy double, active_recall double, "
+            "retrained_accuracy double, retrained_recall double")
+
+
+def retraining_backtest(spark: SparkSession, base: str, out: str | None = None, params: dict | None = None) -> DataFrame:
+    """Per week after the first: the active model beside one trained on all earlier flows only.
+
+    Missing values of both are filled with the earlier flows' medians, so nothing of the week
+    reaches its model.  Without both classes there is no retrained model.  The fitted
+    forests are saved below ``out``; ``params`` are those of their training.
+    """
+    inp = Inputs(spark, base)
+    out = out or work_dir(spark, "backtest")
+    flows = stored(prep.labelled_features(inp.records, ["captured_at"]), "flows")
+    first_day = flows.agg(F.to_date(F.min("captured_at"))).first()[0]
+    week = drift.week_of(F.lit(first_day))
+    rows = []
+    for w, start, n_test in flows.where(week > 0).groupBy(week.alias("w")).agg(F.count("*").alias("n")).select(
+            "w", F.date_add(F.lit(first_day), F.col("w") * 7), "n").orderBy("w").collect():  # a row per calendar week
+        earlier = flows.where(week < w)
+        medians = prep.median_fill_values(earlier)
+        train, test = (prep.fill_missing(part, medians) for part in (earlier, flows.where(week == w)))
+        sizes = [r["n"] for r in train.groupBy("label").agg(F.count("*").alias("n")).collect()]
+        forests = [inp.active]
+        if len(sizes) > 1:
+            forests.append(forest_of(fit_to_node_table(spark, prep.balanced_weights(train), f"{out}/{start}", params)))
+        quality = [metrics.binary_metrics(scoring.score(test, f), rounded=3).select("accuracy", "recall_malicious").first() for f in forests]
+        rows.append((start, sum(sizes), n_test, *quality[0], *(quality[1] if len(quality) > 1 else (None, None))))
+    return spark.createDataFrame(rows, BACKTEST)

@@ -78,8 +78,7 @@ def reason_frequency(spark: SparkSession, base: str) -> DataFrame:
     inp = Inputs(spark, base)
     forest = inp.active
     e = _explained(inp)
-    reasons = explain.top_reasons(e, forest.features, forest.columns, 3)
-    return explain.reason_frequency(reasons, e.select("flow_id", "threat_score"))
+    return explain.reason_frequency(explain.top_reasons(e, forest.features, forest.columns, 3, keys=["flow_id", "threat_score"]))
 
 
 def explain_predictions(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -88,8 +87,12 @@ def explain_predictions(spark: SparkSession, base: str, out: str | None = None)
     The explained table and the three highest-scored alerts are written to
     ``out`` (a fresh folder in the shared checkpoint location by default).
     """
-    inp = Inputs(spark, base)
-    out = out or work_dir(spark, "explain")
+    return store_explained(Inputs(spark, base), out or work_dir(spark, "explain"))
+
+
+def store_explained(inp: Inputs, out: str) -> DataFrame:
+    """Explain the flows of ``inp`` and write the table and its top alerts to ``out``."""
+    spark = inp.spark
     explained_flows(inp).write.mode("overwrite").parquet(f"{out}/explained")
     df = spark.read.parquet(f"{out}/explained")
     explain.top_alerts(df, 3).write.mode("overwrite").json(f"{out}/top_alerts")

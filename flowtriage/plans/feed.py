@@ -9,6 +9,8 @@ from flowtriage.functions import binary_label
 from flowtriage.operators import explain, metrics, prep, routing, shap
 from flowtriage.operators.scoring import predicted_label
 from flowtriage.plans.context import Inputs
+from flowtriage.schema import FEATURE_DISPLAY_NAMES, FEATURES
+from flowtriage.session import stored
 from flowtriage.sources.models import load_forests
 
 
@@ -84,20 +86,17 @@ def feed_model_metrics(spark: SparkSession, base: str) -> DataFrame:
 def explain_alert_feed(spark: SparkSession, base: str) -> DataFrame:
     """Each current alert explained with the model version that scored it.
 
-    All stored forests travel in one broadcast; each row is explained by the
-    forest its alert names, so the feed is joined to the flows once.
+    The forests that scored current alerts travel in one broadcast; each row is explained by
+    the forest its alert names, so the feed is joined to the flows once.  An alert whose
+    model has no node rows gets a null explanation.
     """
     inp = Inputs(spark, base)
-    forests = load_forests(spark, inp.nodes, inp.registry)
-    clean = inp.clean()
-    cols = [c for c in clean.columns if c not in ("flow_id", "label")]
-    latest = routing.latest_scores(inp.alerts).select("alert_id", "flow_id", "model_version", "threat_score")
-    joined = latest.join(clean, "flow_id")
-    with_shap = joined.withColumn("shap", shap.multi_model_shap_column(joined, forests, "model_version", cols))
-    any_forest = next(iter(forests.values()))
-    names = [n for n in any_forest.features]
-    by_col = dict(zip(any_forest.columns, names))
+    latest = stored(routing.latest_scores(inp.alerts).select("alert_id", "flow_id", "model_version", "threat_score"), "latest")
+    versions = [r["model_version"] for r in latest.select("model_version").distinct().collect()]
+    forests = load_forests(inp.nodes, inp.registry, versions)
+    joined = latest.join(inp.clean(), "flow_id")
+    with_shap = joined.withColumn("shap", shap.multi_model_shap_column(joined, forests, "model_version", FEATURES))
     return with_shap.select(
         "alert_id", "flow_id", "model_version", "threat_score",
-        explain.explanation_column([by_col[c] for c in cols], cols).alias("explanation"),
+        explain.explanation_column(FEATURE_DISPLAY_NAMES, FEATURES).alias("explanation"),
     )

@@ -44,7 +44,9 @@ def approx_roc_auc(spark: SparkSession, base: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Four (true, predicted) cells per stored model, empty cells as 0."""
-    return metrics.confusion_matrix(scores(Inputs(spark, base)), ["model_version"])
+    inp = Inputs(spark, base)
+    models = spark.createDataFrame([(v,) for v in inp.forests], "model_version string")
+    return metrics.confusion_matrix(scores(inp), models)
 
 
 def classification_report(spark: SparkSession, base: str) -> DataFrame:

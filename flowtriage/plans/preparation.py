@@ -56,23 +56,15 @@ def drop_duplicate_rows(spark: SparkSession, base: str) -> DataFrame:
     return prep.drop_duplicate_rows(Inputs(spark, base).clean())
 
 
-def processed_flows(inp: Inputs) -> DataFrame:
-    return prep.drop_duplicate_rows(inp.clean())
-
-
 def stratified_split(spark: SparkSession, base: str) -> DataFrame:
     """flow_id, label, is_test: a stratified, seeded 20% hold-out of processed flows."""
-    return prep.stratified_split(processed_flows(Inputs(spark, base))).select("flow_id", "label", "is_test")
-
-
-def training_rows(inp: Inputs) -> DataFrame:
-    split = prep.stratified_split(processed_flows(inp))
-    return split.where(~F.col("is_test")).drop("is_test")
+    return Inputs(spark, base).split().select("flow_id", "label", "is_test")
 
 
 def balanced_weights(spark: SparkSession, base: str) -> DataFrame:
     """flow_id, label, weight for every training row: n / (classes x class size)."""
-    return prep.balanced_weights(training_rows(Inputs(spark, base))).select("flow_id", "label", "weight")
+    train = Inputs(spark, base).split().where(~F.col("is_test"))
+    return prep.balanced_weights(train).select("flow_id", "label", "weight")
 
 
 def ingest_flows(spark: SparkSession, base: str, cap: int = DEFAULT_CAP, seed: int = DEFAULT_SEED,

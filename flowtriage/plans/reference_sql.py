@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from flowtriage.plans import audit_sql, feed_sql, models_sql, preparation_sql
+from flowtriage.plans import audit_sql, feed_sql, models_sql, preparation_sql, review_sql
 
-MODULES = (preparation_sql, models_sql, feed_sql, audit_sql)
+MODULES = (preparation_sql, models_sql, feed_sql, review_sql, audit_sql)
 # Query names whose constant exists only as a building block of another statement.
 _NOT_QUERIES = {"features_sql_list"}
 

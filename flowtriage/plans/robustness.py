@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from flowtriage.operators import metrics, prep, robustness, scoring, training
 from flowtriage.plans.context import Inputs
-from flowtriage.plans.preparation import processed_flows
 from flowtriage.schema import DEFAULT_SEED, EVASION_INTENSITIES, FEATURE_DISPLAY_NAMES, FEATURES, POISON_FRACTIONS
 from flowtriage.session import stored, work_dir
-from flowtriage.sources.models import forests_from_rows, invalid_models
+from flowtriage.sources.models import Forest, forests_from_rows, invalid_models
 
 FOREST_PARAMS = dict(trees=200, depth=8, min_leaf=5, features_per_split=4, seed=DEFAULT_SEED)
 
@@ -39,8 +38,9 @@ def _blended(inp: Inputs, intensities=EVASION_INTENSITIES, extra: list[str] | No
     targets, cen = _centroid(inp, clean)
     centroid = robustness.centroid_values(cen, targets)
     scored = scoring.score(clean, inp.active)
-    caught = robustness.caught_positives(scored).select(
-        "flow_id", *FEATURES, F.col("threat_score").alias("score_before"), *(extra or []))
+    # Written once: every intensity starts from these rows, and the plan of the sweep starts here.
+    caught = stored(robustness.caught_positives(scored).select(
+        "flow_id", *FEATURES, F.col("threat_score").alias("score_before"), *(extra or [])), "caught")
     itab = robustness.intensity_table(inp.spark, intensities)
     blended = robustness.blend_toward(caught, centroid, itab, [c for _, c, _ in targets])
     return blended, itab
@@ -54,7 +54,10 @@ def blend_toward(spark: SparkSession, base: str) -> DataFrame:
 
 def evasion_sweep(spark: SparkSession, base: str, intensities=EVASION_INTENSITIES) -> DataFrame:
     """Per intensity: caught flows tested, how many now evade, rate and mean scores."""
-    inp = Inputs(spark, base)
+    return sweep_evasion(Inputs(spark, base), intensities)
+
+
+def sweep_evasion(inp: Inputs, intensities=EVASION_INTENSITIES) -> DataFrame:
     blended, itab = _blended(inp, intensities)
     return robustness.evasion_summary(scoring.score(blended, inp.active, label_col=None), itab)
 
@@ -66,14 +69,10 @@ def evasion_by_attack_type(spark: SparkSession, base: str) -> DataFrame:
     return robustness.evasion_by_attack_type(scoring.score(blended, inp.active, label_col=None))
 
 
-def _split(inp: Inputs) -> DataFrame:
-    return prep.stratified_split(processed_flows(inp))
-
-
 def flip_labels(spark: SparkSession, base: str, fractions=POISON_FRACTIONS) -> DataFrame:
     """Training labels flipped per poisoning fraction: exactly floor(f n) per fraction."""
     inp = Inputs(spark, base)
-    train = _split(inp).where(~F.col("is_test")).select("flow_id", "label")
+    train = inp.split().where(~F.col("is_test")).select("flow_id", "label")
     return robustness.flip_labels(train, fractions)
 
 
@@ -98,7 +97,7 @@ def forest_of(nodes: DataFrame, version: str = "trained"):
 def train_forest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Fit the class-weighted forest on the training rows; return and save its node table."""
     inp = Inputs(spark, base)
-    split = stored(_split(inp), "split")
+    split = stored(inp.split(), "split")
     train = prep.balanced_weights(split.where(~F.col("is_test")))
     path = out or work_dir(spark, "forest")
     return fit_to_node_table(spark, train, path)
@@ -107,26 +106,26 @@ def train_forest(spark: SparkSession, base: str, out: str | None = None) -> Data
 def poisoning_sweep(spark: SparkSession, base: str, fractions=POISON_FRACTIONS, out: str | None = None,
                     params: dict | None = None) -> DataFrame:
     """Retrain per poisoning fraction and measure accuracy, recall and precision on clean test rows."""
-    inp = Inputs(spark, base)
-    split = stored(_split(inp), "split")
-    train = split.where(~F.col("is_test")).drop("is_test")
-    test = split.where(F.col("is_test")).drop("is_test")
-    flips = stored(robustness.flip_labels(train.select("flow_id", "label"), fractions), "flips")
-    ks = {r["poison_fraction"]: r["k"] for r in
-          flips.groupBy("poison_fraction").agg(F.count_if("flipped").alias("k")).collect()}
-    root = out or work_dir(spark, "poisoning")
+    split = stored(Inputs(spark, base).split(), "split")
+    return sweep_poisoning(split, out or work_dir(spark, "poisoning"), fractions, params)
+
+
+def sweep_poisoning(split: DataFrame, out: str, fractions=POISON_FRACTIONS, params: dict | None = None,
+                    clean_forest: Forest | None = None) -> DataFrame:
+    """The poisoning sweep over a stored split; forests are saved below ``out``.
+
+    ``clean_forest``, fitted on the unchanged labels, stands in for fractions that flip none.
+    """
+    train, test = (split.where(c).drop("is_test") for c in (~F.col("is_test"), F.col("is_test")))
     rows = []
-    for i, f in enumerate(sorted(ks)):
-        poisoned = (
-            train.join(flips.where(F.col("poison_fraction") == f).select("flow_id", "poisoned_label"), "flow_id")
-            .withColumn("label", F.col("poisoned_label")).drop("poisoned_label")
-        )
-        weighted = prep.balanced_weights(poisoned)
-        nodes = fit_to_node_table(spark, weighted, f"{root}/fraction-{i}", params)
-        forest = forest_of(nodes)
+    for i, (fraction, k, flipped) in enumerate(robustness.flip_predicates(train, fractions)):
+        forest = clean_forest if not k else None
+        if forest is None:
+            poisoned = train.withColumn("label", F.when(flipped, 1 - F.col("label")).otherwise(F.col("label")))
+            forest = forest_of(fit_to_node_table(split.sparkSession, prep.balanced_weights(poisoned), f"{out}/fraction-{i}", params))
         m = metrics.binary_metrics(scoring.score(test, forest), rounded=3).first()
-        rows.append((float(f), int(ks[f]), m["accuracy"], m["recall_malicious"], m["precision_malicious"]))
-    return spark.createDataFrame(
+        rows.append((fraction, k, m["accuracy"], m["recall_malicious"], m["precision_malicious"]))
+    return split.sparkSession.createDataFrame(
         rows, "poison_fraction double, n_labels_flipped long, accuracy double, recall_malicious double, "
               "precision_malicious double")
 
@@ -139,12 +138,16 @@ def robustness_report(spark: SparkSession, base: str, out: str | None = None,
     folder in the shared checkpoint location by default).
     """
     inp = Inputs(spark, base)
-    out = out or work_dir(spark, "robustness")
-    targets = inp.targets()
-    ev = evasion_sweep(spark, base)
-    po = poisoning_sweep(spark, base, out=f"{out}/models", params=params)
-    write_json(nest_report(targets, ev, po), f"{out}/robustness_report")
-    return spark.read.schema(nest_report(targets, ev, po).schema).json(f"{out}/robustness_report")
+    return store_report(inp, stored(inp.split(), "split"), out or work_dir(spark, "robustness"), params)
+
+
+def store_report(inp: Inputs, split: DataFrame, out: str, params: dict | None = None,
+                 clean_forest: Forest | None = None) -> DataFrame:
+    """Attack the model of ``inp`` on its flows, and training on ``split``; write the report to ``out``."""
+    report = nest_report(inp.targets(), sweep_evasion(inp), sweep_poisoning(
+        split, f"{out}/models", params=params, clean_forest=clean_forest))
+    write_json(report, f"{out}/robustness_report")
+    return inp.spark.read.schema(report.schema).json(f"{out}/robustness_report")
 
 
 def nest_report(targets, evasion: DataFrame, poisoning: DataFrame) -> DataFrame:

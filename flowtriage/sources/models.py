@@ -16,7 +16,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtriage.schema import column_name
@@ -24,11 +24,6 @@ from flowtriage.schema import column_name
 # The per-tree check runs on executors; ship it by value so they need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Largest tree checked row by row: a binary tree of depth 20 has at most 2^21 - 1 nodes.
-MAX_TREE_NODES = (1 << 21) - 1
-# A forest larger than this many nodes is refused rather than collected.
-MAX_MODEL_NODES = 5_000_000
-
 
 @dataclass
 class Tree:
@@ -74,75 +69,49 @@ TREE_CHECK_SCHEMA = (
 )
 
 
-def check_tree(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Structure of one tree's node rows: counts, depth and validity.
+def tree_shape(nodes: dict[int, tuple]) -> tuple[bool, int | None]:
+    """Whether the nodes form a valid binary tree, and the depth of its deepest leaf.
 
-    Valid: node 0 exists, inner nodes have a threshold and two existing
-    children, leaves carry no split fields, every node but the root has
-    exactly one parent and every node is reachable from the root.
+    ``nodes`` has (feature, threshold, left_child, right_child) by node id, with None for
+    missing values.  Valid: inner nodes have a threshold and two existing children, leaves
+    have no split fields, the root (node 0) is nobody's child, every other node is one
+    node's child, and all are reached from the root.
     """
-    nodes = {}
-    ok = True
-    for r in pdf.itertuples(index=False):
-        nid = int(r.node_id)
-        if nid in nodes:
-            ok = False
-        nodes[nid] = r
-    parents: dict[int, int] = {}
-    for nid, r in nodes.items():
-        inner = isinstance(r.feature, str)
-        kids = (r.left_child, r.right_child)
-        if inner:
-            if pd.isna(r.threshold) or any(pd.isna(c) or int(c) not in nodes for c in kids):
-                ok = False
-            for c in kids:
-                if not pd.isna(c):
-                    parents[int(c)] = parents.get(int(c), 0) + 1
-        elif not (pd.isna(r.threshold) and pd.isna(r.left_child) and pd.isna(r.right_child)):
-            ok = False
-    if any(parents.get(nid, 0) != 1 for nid in nodes if nid != 0):
-        ok = False
-    depth = None
-    if 0 in nodes:
-        seen, stack, depth = {0}, [(0, 0)], 0
-        while stack:
-            nid, d = stack.pop()
-            r = nodes[nid]
-            if not isinstance(r.feature, str):
-                depth = max(depth, d)
-                continue
-            for c in (r.left_child, r.right_child):
-                if not pd.isna(c) and int(c) in nodes and int(c) not in seen:
-                    seen.add(int(c))
-                    stack.append((int(c), d + 1))
-        if len(seen) != len(nodes):
-            ok = False
-    else:
-        ok = False
+    children = [c for feature, _, *both in nodes.values() if feature is not None for c in both]
+    valid = sorted(children, key=lambda c: -1 if c is None else c) == sorted(nodes.keys() - {0}) and all(
+        split == [None] * 3 if feature is None else None not in split for feature, *split in nodes.values())
+    reached, level, depth, deepest = {0}, [0] if 0 in nodes else [], 0, None
+    while level:
+        if any(nodes[n][0] is None for n in level):
+            deepest = depth
+        below = {c for n in level if nodes[n][0] is not None for c in nodes[n][2:] if c in nodes} - reached
+        reached, level, depth = reached | below, list(below), depth + 1
+    return valid and 0 in nodes and len(reached) == len(nodes), deepest
+
+
+def check_tree(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Counts, depth and validity of one tree, from its node rows."""
+    def given(value):
+        return None if pd.isna(value) else int(value)
+
+    nodes = {int(r.node_id): (r.feature if isinstance(r.feature, str) else None, None if pd.isna(r.threshold) else r.threshold,
+                              given(r.left_child), given(r.right_child)) for r in pdf.itertuples(index=False)}
+    valid, depth = tree_shape(nodes)
     first = pdf.iloc[0]
-    n_leaves = int(sum(not isinstance(r.feature, str) for r in nodes.values()))
     return pd.DataFrame([{
         "model_version": first["model_version"], "tree_id": int(first["tree_id"]), "n_nodes": len(pdf),
-        "n_leaves": n_leaves, "depth": depth, "tree_valid": ok,
+        "n_leaves": sum(feature is None for feature, *_ in nodes.values()), "depth": depth, "tree_valid": valid and len(nodes) == len(pdf),
     }])
 
 
 def validate_model_nodes(nodes: DataFrame, registry: DataFrame) -> DataFrame:
     """Per registry model: tree, node and leaf counts, depth, invalid trees and a validity flag.
 
-    Each tree is checked as one group (a tree holds at most 2^(depth+1)
-    nodes), so trees are validated in parallel and no model is gathered in
-    one place.
+    Each tree is checked as one group, so trees are validated in parallel and no model is
+    gathered in one place.
     """
     cols = ["model_version", "tree_id", "node_id", "feature", "threshold", "left_child", "right_child"]
-    key = ["model_version", "tree_id"]
-    sizes = nodes.groupBy(*key).agg(F.count("*").alias("_n"))
-    # A tree larger than any valid tree of the allowed depth is invalid without being gathered.
-    oversized = sizes.where(F.col("_n") > MAX_TREE_NODES).select(
-        *key, F.col("_n").alias("n_nodes"), F.lit(None).cast("long").alias("n_leaves"),
-        F.lit(None).cast("int").alias("depth"), F.lit(False).alias("tree_valid"))
-    bounded = nodes.select(*cols).join(sizes.where(F.col("_n") <= MAX_TREE_NODES).select(*key), key, "left_semi")
-    per_tree = bounded.groupBy(*key).applyInPandas(check_tree, TREE_CHECK_SCHEMA).unionByName(oversized)
+    per_tree = nodes.select(*cols).groupBy("model_version", "tree_id").applyInPandas(check_tree, TREE_CHECK_SCHEMA)
     per_model = per_tree.groupBy("model_version").agg(
         F.count("*").cast("int").alias("n_trees"),
         F.sum("n_nodes").cast("long").alias("n_nodes"),
@@ -163,79 +132,35 @@ def validate_model_nodes(nodes: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def load_forests(spark: SparkSession, nodes: DataFrame, registry: DataFrame,
-                 versions: list[str] | None = None, validate: bool = True) -> dict[str, Forest]:
-    """Collect forests keyed by model_version; a forest that is not valid is refused.
+def load_forests(nodes: DataFrame, registry: DataFrame, versions: list[str] | None = None) -> dict[str, Forest]:
+    """Forests by model_version: those named in ``versions``, or all of the registry.
 
-    The node rows are collected (refused above ``MAX_MODEL_NODES``) and checked
-    with the same rules as :func:`validate_model_nodes`.
+    A model without node rows has no forest and is left out.  A forest whose trees aren't
+    valid (see :func:`tree_shape`) or aren't as many as the registry says is refused.
     """
-    reg = registry.select("model_version", "features", "n_trees")
     if versions is not None:
-        reg = reg.where(F.col("model_version").isin(versions))
-    reg_rows = reg.collect()
-    wanted = [r["model_version"] for r in reg_rows]
-    rows = (
-        nodes.where(F.col("model_version").isin(wanted))
-        .select("model_version", "tree_id", "node_id", "feature", "threshold", "left_child",
-                "right_child", "value", "cover")
-        .limit(MAX_MODEL_NODES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_MODEL_NODES:
-        raise ValueError(f"forest node tables hold more than {MAX_MODEL_NODES} nodes")
-    expected = {r["model_version"]: r["n_trees"] for r in reg_rows}
-    if validate:
-        bad = invalid_models(rows, expected)
-        if bad:
-            raise ValueError(f"refusing to load invalid forest(s): {', '.join(sorted(bad))}")
-    return forests_from_rows(rows, {r["model_version"]: list(r["features"]) for r in reg_rows})
+        registry, nodes = (t.where(F.col("model_version").isin(versions)) for t in (registry, nodes))
+    models = {r["model_version"]: r for r in registry.select("model_version", "features", "n_trees").collect()}
+    rows = [r for r in nodes.select("model_version", "tree_id", "node_id", "feature", "threshold", "left_child", "right_child",
+                                    "value", "cover").distinct().collect() if r["model_version"] in models]
+    stored = {r["model_version"] for r in rows}
+    bad = invalid_models(rows, {v: models[v]["n_trees"] for v in stored})
+    if bad:
+        raise ValueError(f"refusing to load invalid forest(s): {', '.join(sorted(bad))}")
+    return forests_from_rows(rows, {v: list(models[v]["features"]) for v in models if v in stored})
 
 
 def invalid_models(rows, expected_trees: dict[str, int]) -> set[str]:
-    """Models whose collected node rows do not form valid binary trees."""
-    by_tree: dict[tuple[str, int], dict[int, object]] = {}
-    seen_rows: dict[tuple[str, int, int], object] = {}
-    bad: set[str] = set()
+    """Models whose collected node rows (each once) do not form the expected number of valid binary trees."""
+    trees: dict[str, dict[int, list]] = {version: {} for version in expected_trees}
     for r in rows:
-        k = (r["model_version"], r["tree_id"], r["node_id"])
-        if k in seen_rows and tuple(seen_rows[k]) != tuple(r):
-            bad.add(r["model_version"])
-        seen_rows[k] = r
-        by_tree.setdefault((r["model_version"], r["tree_id"]), {})[r["node_id"]] = r
-    trees_per_model: dict[str, int] = {}
-    for (mv, _), nodes in by_tree.items():
-        trees_per_model[mv] = trees_per_model.get(mv, 0) + 1
-        if 0 not in nodes:
-            bad.add(mv)
-            continue
-        parents: dict[int, int] = {}
-        for nid, r in nodes.items():
-            if r["feature"] is not None:
-                kids = (r["left_child"], r["right_child"])
-                if r["threshold"] is None or any(c is None or c not in nodes for c in kids):
-                    bad.add(mv)
-                for c in kids:
-                    if c is not None:
-                        parents[c] = parents.get(c, 0) + 1
-            elif not (r["threshold"] is None and r["left_child"] is None and r["right_child"] is None):
-                bad.add(mv)
-        if any(parents.get(nid, 0) != 1 for nid in nodes if nid != 0):
-            bad.add(mv)
-        reached, stack = {0}, [0]
-        while stack:
-            r = nodes[stack.pop()]
-            if r["feature"] is None:
-                continue
-            for c in (r["left_child"], r["right_child"]):
-                if c in nodes and c not in reached:
-                    reached.add(c)
-                    stack.append(c)
-        if len(reached) != len(nodes):
-            bad.add(mv)
-    for mv, n in expected_trees.items():
-        if trees_per_model.get(mv, 0) != n:
-            bad.add(mv)
+        trees.setdefault(r["model_version"], {}).setdefault(r["tree_id"], []).append(r)
+    bad = {version for version, n in expected_trees.items() if len(trees[version]) != n}
+    for version, held in trees.items():
+        for tree in held.values():
+            nodes = {r["node_id"]: (r["feature"], r["threshold"], r["left_child"], r["right_child"]) for r in tree}
+            if len(nodes) != len(tree) or not tree_shape(nodes)[0]:
+                bad.add(version)
     return bad
 
 

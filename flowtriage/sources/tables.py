@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("flow_records", "flow_csv_lines", "alert_scores", "model_registry", "model_nodes", "run_reports")
+TABLES = ("flow_records", "flow_csv_lines", "alert_scores", "analyst_verdicts", "model_registry", "model_nodes", "run_reports")
 
 
 def table_path(base: str, name: str) -> str:
@@ -24,6 +24,10 @@ def alert_scores(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "alert_scores")
 
 
+def analyst_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "analyst_verdicts")
+
+
 def model_registry(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "model_registry")
 

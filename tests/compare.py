@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-TABLES = ("flow_records", "flow_csv_lines", "alert_scores", "model_registry", "model_nodes", "run_reports")
+TABLES = ("flow_records", "flow_csv_lines", "alert_scores", "analyst_verdicts", "model_registry", "model_nodes", "run_reports")
 
 
 class Result:

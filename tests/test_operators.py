@@ -141,8 +141,9 @@ def test_predicted_label_and_metrics(spark):
 
 def test_confusion_matrix_has_four_cells(spark):
     df = spark.createDataFrame([("m", 1, 1), ("m", 1, 1)], "model_version string, true_label int, predicted_label int")
-    cells = {(r.true_label, r.predicted_label): r.n_flows for r in metrics.confusion_matrix(df, ["model_version"]).collect()}
-    assert cells == {(0, 0): 0, (0, 1): 0, (1, 0): 0, (1, 1): 2}
+    models = spark.createDataFrame([("m",), ("idle",)], "model_version string")
+    cells = {tuple(r) for r in metrics.confusion_matrix(df, models).collect()}
+    assert cells == {(m, t, p, 2 if (m, t, p) == ("m", 1, 1) else 0) for m in ("m", "idle") for t in (0, 1) for p in (0, 1)}
 
 
 def _auc_pairs(labels, scores):

@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from flowtriage.plans import audit, drift, explain, feed, models, preparation, robustness
+from flowtriage.plans import audit, drift, explain, feed, models, preparation, review, robustness
 from flowtriage.plans.reference_sql import all_sql
 
-MODULES = (preparation, models, feed, robustness, drift, audit, explain)
+MODULES = (preparation, models, feed, review, robustness, drift, audit, explain)
 SQL = all_sql()
 # Jobs that read the stored forests; the odd copy holds deliberately broken node tables.
 FOREST_JOBS = {"score_flows", "binary_metrics", "confusion_matrix", "roc_auc", "classification_report",
