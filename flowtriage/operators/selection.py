@@ -36,12 +36,6 @@ class _Target:
     result: float | None = None
 
 
-def _long_form(df: DataFrame, cols: list[str]) -> DataFrame:
-    """(g, v) rows: the group index and each non-null value of ``cols``."""
-    pairs = F.array(*[F.struct(F.lit(i).alias("g"), F.col(c).cast("double").alias("v")) for i, c in enumerate(cols)])
-    return df.select(F.inline(pairs)).where(F.col("v").isNotNull() & ~F.isnan("v"))
-
-
 # Accuracy of the approximate quantile sketch that brackets a median before the exact passes.
 SKETCH_ACCURACY = 10_000
 
@@ -51,41 +45,41 @@ def column_order_statistics(df: DataFrame, cols: list[str], ranks: dict[int, lis
     """Exact order statistics of each column over its non-null, non-NaN values.
 
     Returns ``{col: (m, {rank: value})}`` with 0-based ranks.  By default the
-    ranks are the one or two middle positions (the median's operands), and
-    the first pass also brackets them with an approximate-quantile sketch so
-    that usually a single counting pass is left before the exact ranking.
+    ranks are the one or two middle positions (the median's operands), which
+    an approximate-quantile sketch brackets first.  A second pass counts the
+    values below and inside the brackets.  Both keep a row per row; only values
+    inside a bracket, few in each column, become rows of their own.
     """
-    spark = df.sparkSession
-    long = _long_form(df, cols)  # made anew by each pass; the values are never kept one to a row
+    values = [F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in cols]
     margin = 3.0 / SKETCH_ACCURACY
-    aggs = [F.count("*").alias("m"), F.min("v").alias("lo"), F.max("v").alias("hi")]
-    if ranks is None:
-        aggs.append(F.percentile_approx("v", [0.5 - margin, 0.5 + margin], SKETCH_ACCURACY).alias("q"))
-    stats = long.groupBy("g").agg(*aggs).collect()
-    by_g = {r["g"]: r for r in stats}
+    stats = df.agg(*[F.struct(
+        F.count(v).alias("m"), F.min(v).alias("lo"), F.max(v).alias("hi"),
+        F.percentile_approx(v, [0.5 - margin, 0.5 + margin], SKETCH_ACCURACY).alias("q")).alias(f"s{g}") for g, v in enumerate(values)]).first()
+    full = {g: (float(r["lo"]), float(r["hi"])) for g, r in enumerate(stats) if r["m"]}
+    bracket = {g: tuple(map(float, stats[g]["q"])) if ranks is None else full[g] for g in full}
+
+    def inside(g: int) -> Column:
+        return values[g].between(*map(F.lit, bracket[g]))
+
+    counts = df.agg(F.lit(0), *[F.struct(F.count_if(values[g] < bracket[g][0]).alias("below"), F.count_if(inside(g)).alias("n")).alias(
+        f"c{g}") for g in full]).first()
     targets: list[_Target] = []
-    for g in range(len(cols)):
-        r = by_g.get(g)
-        if r is None:
-            continue
-        m = int(r["m"])
-        if ranks is not None and g in ranks:
-            wanted = sorted(set(ranks[g]))
-        else:
-            wanted = sorted({(m - 1) // 2, m // 2})
-        lo, hi = float(r["lo"]), float(r["hi"])
-        if ranks is None and r["q"] is not None:
-            lo, hi = float(r["q"][0]), float(r["q"][1])
-        for k in wanted:
-            # below/count are unknown (-1) until a counting pass over the range.
-            targets.append(_Target(len(targets), g, k, lo, hi, -1, -1))
-    full = {g: (float(r["lo"]), float(r["hi"])) for g, r in by_g.items()}
-    _refine(long, targets, full)
+    below: dict[int, int] = {}
+    for g in full:
+        m, held = int(stats[g]["m"]), counts[f"c{g}"]
+        wanted = sorted(set(ranks[g])) if ranks is not None and g in ranks else sorted({(m - 1) // 2, m // 2})
+        below[g], n = int(held["below"]), int(held["n"])
+        if not all(below[g] <= k < below[g] + n for k in wanted):  # the bracket missed: take the whole column
+            bracket[g], below[g], n = full[g], 0, m
+        lo, hi = bracket[g]
+        targets += [_Target(len(targets) + i, g, k - below[g], lo, hi, 0, n, lo if lo == hi else None) for i, k in enumerate(wanted)]
+    open_groups = {t.group for t in targets if t.result is None}
+    if open_groups:
+        found = F.array_compact(F.array(*[F.when(inside(g), F.struct(F.lit(g).alias("g"), values[g].alias("v"))) for g in sorted(open_groups)]))
+        _refine(df.select(F.inline(found)), [t for t in targets if t.result is None], bracket)
     out: dict[str, tuple[int, dict[int, float]]] = {}
     for g, c in enumerate(cols):
-        r = by_g.get(g)
-        m = int(r["m"]) if r is not None else 0
-        out[c] = (m, {t.k: t.result for t in targets if t.group == g})
+        out[c] = (int(stats[g]["m"]), {t.k + below[g]: t.result for t in targets if t.group == g})
     return out
 
 

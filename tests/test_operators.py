@@ -266,11 +266,11 @@ def test_features_constant():
     assert len(FEATURES) == 19 and FEATURES[6] == "flow_bytes_per_s" and FEATURES[15] == "init_win_bytes_forward"
 
 
-def test_order_statistics_recover_from_a_missed_bracket(spark):
-    """A target whose starting range misses its rank is re-counted over the whole column."""
-    vals = [float(v) for v in range(100)]
-    df = spark.createDataFrame([(v,) for v in vals], "x double")
-    long = selection._long_form(df, ["x"])
+def test_order_statistics_recover_from_a_missed_bracket(spark, monkeypatch):
+    """A sketch that brackets the wrong values costs a pass, not the result."""
+    df = spark.createDataFrame([(float(v), float(-v)) for v in range(100)], "x double, y double")
+    monkeypatch.setattr(selection.F, "percentile_approx", lambda v, q, accuracy: F.array(F.min(v), F.min(v)))
+    assert selection.exact_medians(df, ["x", "y"]) == {"x": 49.5, "y": -49.5}
     t = selection._Target(0, 0, 50, 90.0, 95.0, -1, -1)
-    selection._refine(long, [t], {0: (0.0, 99.0)})
+    selection._refine(df.select(F.lit(0).alias("g"), F.col("x").alias("v")), [t], {0: (0.0, 99.0)})
     assert t.result == 50.0
