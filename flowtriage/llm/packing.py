@@ -49,14 +49,21 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
+    def ends_in_letter(self, stem: str) -> bool:
+        """Whether ``stem`` has only letters and still ends in one when it is normalised.
+
+        Some letters leave a combining mark at the end, which would join the marks behind it.
+        """
+        return stem.isalpha() and (stem[-1].isascii() or self.tokenizer.normalizer.normalize_str(stem)[-1].isalpha())
+
     def ids(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         words = text.replace("\n", " ").split(" ")
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
         if new := set(words).difference(self.memo):
-            # Marks behind a word are tokens of their own, so "end", "end." and "end," share a stem.
-            stems = {word: stem if (stem := word.rstrip(MARKS)).isalpha() else word for word in new}
+            # Marks behind a letter are tokens of their own, so "end", "end." and "end," share a stem.
+            stems = {word: stem if self.ends_in_letter(stem := word.rstrip(MARKS)) else word for word in new}
             parts = list({p for word, stem in stems.items() for p in (stem, word[len(stem):])}.difference(self.memo))
             found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
             self.memo.update((part, np.asarray(x.ids, "<u4").tobytes()) for part, x in zip(parts, found, strict=True))
