@@ -92,9 +92,9 @@ def split_url(url: Column) -> tuple[Column, Column]:
     return (ascii_lower(F.regexp_extract(rest, r"(?s)^([^/?#]*)", 1)), F.regexp_extract(rest, r"(?s)^[^/?#]*([^?#]*)", 1))
 
 
-def candidate_keys(host: Column, path: Column, path_lengths: Iterable[int]) -> Column:
-    """The keys a rule for this URL could have, longest first."""
-    labels = F.split(host, r"\.")
+def candidate_keys(host: Column, path: Column, path_lengths: Iterable[int], most_labels: int) -> Column:
+    """The keys a rule for this URL could have, longest first, if no rule's host has more than ``most_labels`` labels."""
+    labels = F.split(F.substring_index(host, ".", -most_labels), r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     starts = F.array(*[F.when(F.char_length(path) >= n, F.substring(path, 1, n)) for n in sorted(path_lengths, reverse=True)])
@@ -109,15 +109,17 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], default: str = "allow",
 
     A rule fits its host and all subdomains if the path starts with the rule's. URLs that
     no rule fits, null ones included, get ``default`` and a null rule. Repeated rows get
-    the same verdict.
+    the same verdict, columns named like the added ones stay in ``row``, URLs of any length
+    are judged whole, and an empty table stays empty.
     """
     host, path = split_url(F.col(url_col))
     lengths = {len(rule) - rule.index("/") for rule in rules}
+    most_labels = max((rule[:rule.index("/")].count(".") + 1 for rule in rules), default=1)
     urls = pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
-    keyed = urls.withColumn("keys", candidate_keys(F.col("host"), F.col("path"), lengths))
+    keyed = urls.withColumn("keys", candidate_keys(F.col("host"), F.col("path"), lengths, most_labels))
     known = stored(keyed.select(F.explode("keys").alias("key")).distinct(), "url-keys")
     names = pages.sparkSession.createDataFrame([(k, v) for k, v in rules.items()], "key string, verdict string")
-    listed = cascade(names.select("key"), known.filter(~F.col("key").isin(*rules)) if rules else known)
+    listed = cascade(names.select("key"), known.join(names, "key", "left_anti"))
     blocked = cascade(names.filter("verdict = 'block'").select("key"), names.filter("verdict <> 'block'").select("key"))
     rule = F.get(F.filter("keys", lambda key: passes(listed, key)), F.lit(0))
     return (keyed.withColumn("rule", rule).drop("keys").withColumn("verdict", F.when(
