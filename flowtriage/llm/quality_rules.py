@@ -2,8 +2,8 @@
 
 Every document gets a few ratios. Quantile sketches of them, one for each language and
 source, give the range of ordinary documents there: the quartiles, widened by a
-multiple of their distance. Where a source has few documents, the merged sketch of the
-language stands in, and behind it that of all documents.
+multiple of their distance. The fewer documents a source has, the more its range leans on
+that of its language, from merged sketches, and a language's on that of all documents.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from flowtriage.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
-#: Documents that a group needs for thresholds of its own.
-LEAST_GROUP = 200
+#: Documents with which a group's own range counts as much as the wider group's.
+EVEN_GROUP = 200
 #: Ratio: (its value, least distance that its threshold keeps from the quartiles). The
 #: distance covers what short documents vary by, and ratios that are nearly always 0.
 RATIOS: dict[str, tuple[str, float]] = {
@@ -70,35 +70,40 @@ def thresholds(counted: DataFrame) -> DataFrame:
         *[F.kll_sketch_agg_double(F.expr(value).cast("double")).alias(name) for name, (value, _) in RATIOS.items()])
     sketches = stored(sketches, "ratio-sketches")  # a row for each language and source
 
-    def fences(groups: DataFrame, level: str) -> DataFrame:
-        def fence(name: str, least: float) -> list[Column]:
+    def limits(groups: DataFrame, level: str) -> DataFrame:
+        """The groups' keys, and as ``level`` their size and the limits of each ratio."""
+        def limit(name: str, least: float) -> list[Column]:
             q1, q3 = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
             width = F.greatest(F.lit(FENCE) * (q3 - q1), F.lit(least))
             return [(q1 - width).alias(f"low_{name}"), (q3 + width).alias(f"high_{name}")]
 
         return groups.select(*[k for k in ("lang", "source") if k in groups.columns], F.struct(
-            *[c for name, (_, least) in RATIOS.items() for c in fence(name, least)]).alias(level))
+            "n", *[c for name, (_, least) in RATIOS.items() for c in limit(name, least)]).alias(level))
 
     def merged(*keys: str) -> DataFrame:
         return sketches.groupBy(*keys).agg(
             F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in RATIOS])
 
-    own = fences(sketches.filter(F.col("n") >= LEAST_GROUP), "own")
-    by_lang = fences(merged("lang").filter(F.col("n") >= LEAST_GROUP), "by_lang")
-    overall = fences(merged().filter("n > 0"), "overall")
-    groups = sketches.select("lang", "source")
-    found = groups.join(own, groups.lang.eqNullSafe(own.lang) & groups.source.eqNullSafe(own.source), "left").select(
-        groups.lang, groups.source, "own")
-    found = found.join(by_lang, found.lang.eqNullSafe(by_lang.lang), "left").select(found.lang, "source", "own", "by_lang")
-    return found.join(F.broadcast(overall)).select(  # one row
-        "lang", "source", F.coalesce("own", "by_lang", "overall").alias("fences"))
+    def blended(name: str) -> Column:
+        limit = F.col(f"overall.{name}")
+        for level in ("by_lang", "own"):
+            n = F.col(f"{level}.n")
+            limit = (n * F.col(f"{level}.{name}") + EVEN_GROUP * limit) / (n + EVEN_GROUP)
+        return limit.alias(name)
+
+    by_lang = limits(merged("lang"), "by_lang").withColumnRenamed("lang", "of_lang")
+    found = limits(sketches, "own").join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang")))
+    found = found.join(F.broadcast(limits(merged().filter("n > 0"), "overall")))  # one row
+    fences = F.struct(*[blended(f"{end}_{name}") for name in RATIOS for end in ("low", "high")])
+    return found.select("lang", "source", fences.alias("fences"))
 
 
 def judge(counted: DataFrame) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to stored rows with counts, ``lang`` and ``source``."""
     based = counted.withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
-    limits = thresholds(based).select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), "fences")
+    # Stored, so that Spark knows the table's size and sends it to the documents if it is small.
+    limits = stored(thresholds(based).select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), "fences"), "quality-limits")
     inside = reduce(Column.__and__, [
         F.expr(value).between(F.col(f"fences.low_{name}"), F.col(f"fences.high_{name}"))
         for name, (value, _) in RATIOS.items()])
