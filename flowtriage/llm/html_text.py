@@ -3,8 +3,9 @@
 The first pass judges each block by its length, share of stop words and share of link
 text. The second pass settles what this can't decide: long blocks are text unless they
 stand between links on a page with other text, and short blocks take the label of the
-nearest decided blocks. All of an article element is text. Blocks in page furniture (menus,
-footers, forms, adverts, comments) never are.
+nearest decided blocks. Elements are evidence too: links count against a block only outside
+an article element, blocks beside such an element aren't text, nor are those in page
+furniture (menus, footers, forms, adverts, comments).
 """
 
 from __future__ import annotations
@@ -61,23 +62,44 @@ SHORT = 70
 STOP_SHARE = 0.2
 
 
-#: An open element that looks like furniture: its number and whether it's a "form", "hidden" or another.
-Mark = tuple[int, str]
+@dataclass(eq=False, slots=True)
+class Mark:
+    """An open element that looks like furniture, and the marked one around it.
+
+    ``kind`` is "form", "hidden" or "other". ``hidden`` and ``formless`` are the marks from
+    here outwards without all but the hidden ones, and without forms.
+    """
+
+    number: int
+    kind: str
+    outer: Mark | None
+    only_forms: bool = False
+    hidden: Mark | None = None
+    formless: Mark | None = None
+
+
+def marked(number: int, kind: str, outer: Mark | None) -> Mark:
+    mark = Mark(number, kind, outer, kind == "form" and (outer is None or outer.only_forms))
+    rest = outer and outer.hidden
+    mark.hidden = rest if kind != "hidden" else mark if rest is outer else marked(number, kind, rest)
+    rest = outer and outer.formless
+    mark.formless = rest if kind == "form" else mark if rest is outer else marked(number, kind, rest)
+    return mark
 
 
 @dataclass
 class Block:
-    """``article``: number of the outermost article element, or 0; ``around``: how many of ``marks`` stand around that."""
+    """``marks``: the innermost mark; ``article``: number of the outermost article element, or 0; ``around``: the mark around that."""
 
     text: str
     link_chars: int
-    marks: tuple[Mark, ...]
+    marks: Mark | None
     article: int
-    around: int
+    around: Mark | None
     furniture: bool = False
 
 
-NOTHING_OPEN: tuple[str, tuple[Mark, ...], int, int] = ("", (), 0, 0)
+NOTHING_OPEN: tuple[str, Mark | None, int, Mark | None] = ("", None, 0, None)
 
 
 def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
@@ -104,7 +126,8 @@ def blocks(page: str) -> list[Block]:
     out: list[Block] = []
     text: list[str] = []
     links: list[str] = []
-    open_tags: list[tuple[str, tuple[Mark, ...], int, int]] = []  # tag, and marks, article and around as in Block
+    open_tags: list[tuple[str, Mark | None, int, Mark | None]] = []  # tag, and marks, article and around as in Block
+    open_names: Counter[str] = Counter()
     link = 0
 
     def close_block() -> None:
@@ -131,58 +154,73 @@ def blocks(page: str) -> list[Block]:
         if tag == "a":
             link = 0 if token[2] else 1
         if tag in INLINE and (token[2] or tag in VOID or not is_furniture(tag, token[4], True)):
-            if not token[2] or not any(t[0] == tag for t in open_tags):
+            if not token[2] or not open_names[tag]:
                 continue
         close_block()
         if tag in VOID or token[4].endswith("/") and tag not in ("p", "div"):
             continue
         if token[2]:
-            for i in reversed(range(len(open_tags))):
-                if open_tags[i][0] == tag:
-                    del open_tags[i:]
+            while open_names[tag]:  # what it left open inside ends with it
+                ended = open_tags.pop()[0]
+                open_names[ended] -= 1
+                if ended == tag:
                     break
         else:
             _, marks, article, around = open_tags[-1] if open_tags else NOTHING_OPEN
             if tag == "main" or tag == "article" and not article:  # no form is around an article only to be filled in
-                marks = tuple(m for m in marks if m[1] == "hidden" or tag == "article" and m[1] == "other")
-                article, around = token.start() + 1, len(marks)
+                marks = marks and (marks.formless if tag == "article" else marks.hidden)
+                article, around = token.start() + 1, marks
             if tag == "p" and open_tags and open_tags[-1][0] == "p":  # an open paragraph ends at the next
                 open_tags.pop()
+                open_names["p"] -= 1
             if is_furniture(tag, token[4], bool(article)):
-                marks = (*marks, (token.start() + 1, mark_kind(tag, token[4])))
+                marks = marked(token.start() + 1, mark_kind(tag, token[4]), marks)
             open_tags.append((tag, marks, article, around))
+            open_names[tag] += 1
     add(page[at:])
     close_block()
     wrappers = around_text(out)
+    known: dict[Mark | None, bool] = {None: False}
     for block in out:
-        block.furniture = not wrappers.issuperset(block.marks)
+        chain, mark = [], block.marks
+        while mark not in known:
+            chain.append(mark)
+            mark = mark.outer
+        for inner in reversed(chain):
+            known[inner] = known[inner.outer] or inner.number not in wrappers
+        block.furniture = known[block.marks]
     return out
 
 
-def around_text(found: list[Block]) -> set[Mark]:
-    """The marked elements that hold the page's main text, so they aren't furniture.
+def around_text(found: list[Block]) -> set[int]:
+    """Numbers of the marked elements that hold the page's main text, so they aren't furniture.
 
     These are the ones around the longest article if all articles stand in marked elements,
     or a form around the page. Comments and teasers are often articles too, but shorter.
     """
-    held: Counter[tuple[int, tuple[Mark, ...]]] = Counter()
+    held: Counter[tuple[int, Mark | None]] = Counter()
     for b in found:
         if b.article:
-            if len(b.marks) == b.around:
+            if b.marks is b.around:
                 held[b.article, b.marks] += len(b.text)
-        elif b.link_chars <= MOST_LINK_SHARE * len(b.text) and all(kind == "form" for _, kind in b.marks):
+        elif b.link_chars <= MOST_LINK_SHARE * len(b.text) and (not b.marks or b.marks.only_forms):
             held[0, b.marks] += len(b.text) if len(b.text) >= SHORT else 0
     if any(article and not marks for article, marks in held):
         return set()
-    _, marks = max(held, key=lambda place: (held[place], not place[1]), default=(0, ()))
-    return {m for m in marks if m[1] != "hidden"}
+    _, mark = max(held, key=lambda place: (held[place], not place[1]), default=(0, None))
+    wrappers = set()
+    while mark:
+        if mark.kind != "hidden":
+            wrappers.add(mark.number)
+        mark = mark.outer
+    return wrappers
 
 
 def decide(block: Block) -> bool | None:
     """True: text; False: not; None: too short or too few known words to tell."""
-    if block.furniture or block.article:  # an article's links are part of it
-        return not block.furniture
-    if block.link_chars > MOST_LINK_SHARE * len(block.text):
+    if block.furniture:
+        return False
+    if block.link_chars > MOST_LINK_SHARE * len(block.text) and not block.article:  # an article's links are part of it
         return False
     words = block.text.lower().split()
     if len(block.text) < SHORT:
@@ -229,7 +267,11 @@ def main_text(page: str | None) -> str:
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """The input ``row`` and its main ``text``. Null and empty pages give an empty text."""
+    """The input ``row`` and its main ``text``.
+
+    Null and empty pages give an empty text, repeated rows the same one, and pages of any
+    length are read whole. A column named ``text`` stays in ``row``. An empty table stays empty.
+    """
 
     @F.pandas_udf("string")
     def text(pages: pd.Series) -> pd.Series:

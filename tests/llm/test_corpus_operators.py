@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -68,6 +69,19 @@ def test_thresholds_follow_the_source(spark):
     assert [r.doc_id for r in got.filter("not kept").collect()] == [9000]
 
 
+def test_limits_move_little_with_one_more_document(spark):
+    """No size at which a group's own range takes over at once."""
+    def highest(n):
+        rows = [(i, f"{'word ' * 5}{' '.join(f'w{i}{j}' for j in range(20))}" + " #" * (i % 9 if s == "code" else 0), "en", s)
+                for s, size in (("web", 600), ("code", n)) for i in range(size)]
+        counted = quality_rules.with_counts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), F.col("text"))
+        limits = quality_rules.thresholds(counted.withColumn("base_failed", F.lit(False)))
+        return limits.filter("source = 'code'").first().fences.high_symbols_per_word
+
+    few, some, more, many = map(highest, (9, 199, 201, 1500))
+    assert few < some < many and abs(more - some) < 0.05 * (many - few)
+
+
 def test_near_duplicates_match_all_pairs(spark, odd_docs, no_docs):
     pick, texts = random.Random(3), []
     for group in range(12):  # copies of copies, drifting apart
@@ -113,7 +127,7 @@ def test_two_smaller_documents_replace_the_smallest():
 def test_packing_ids_are_the_tokenizers(odd_docs):
     path = tokenizer("word_bpe_49k.json")
     encoder, whole = packing.WordEncoder(open(path).read()), Tokenizer.from_file(path)
-    for text in ["It's THE end... (really!) $5 <|endoftext|>", "É́ ßx\tnaïve  ΑΣ Σ.", "", " \n ", "don't,, a1b2***"]:
+    for text in ["It's THE end... (really!) $5 <|endoftext|>", "É́ ßx\tnaïve  ΑΣ Σ.", "", " \n ", "don't,, a1b2***", "KAYSERİ. क़! é, ŉ?"]:
         assert encoder.ids(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
@@ -149,7 +163,7 @@ def test_classifier_learns_and_scores_odd_texts(spark, odd_docs, no_docs):
 
 def test_urls_match_rule_by_rule(spark):
     urls = [None, "", "no scheme", "http://a.org", "http://A.ORG/x", "http://example.org/es/1", "https://m.example.org/en/12?q",
-            "https://m.example.org/en/2#a", "http://x.com/de/", "http://x.com/fr/a", "http://x.com/d", "http://xorg/", "http://x.net/?u=org/"]
+            "https://m.example.org/en/2#a", "http://" + "a." * 2000 + "example.org/es/", "http://x.com/de/", "http://x.com/fr/a", "http://x.com/d", "http://xorg/", "http://x.net/?u=org/"]
     rules = url_filter.RULES
     got = url_filter.judge_urls(spark.createDataFrame([(u, "x") for u in urls], "url string, host string"), rules).collect()
 
@@ -205,6 +219,13 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("tag", ["<div>", "<nav>", "<b class=ad>", "<p>", "</b>"])
+def test_time_grows_with_the_page_even_if_no_tag_ends(tag):
+    start = time.process_time()
+    html_text.main_text(f"{tag}x" * 100_000 + "</i></section>" * 100_000)
+    assert time.process_time() - start < 20  # minutes, if each tag looked at all open ones
+
+
 def test_top_k_matches_all_products(spark):
     pick = np.random.default_rng(1)
     rows = [(i, [float(x) for x in pick.normal(size=8).round(1)]) for i in range(400)]
