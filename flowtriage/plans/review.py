@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtriage.operators import prep, review
+from flowtriage.operators import calibration, prep, review
 from flowtriage.plans.context import Inputs
 from flowtriage.plans.feed import labelled_feed, routed_feed
 from flowtriage.session import stored, work_dir
@@ -46,6 +46,11 @@ def risk_limited_thresholds(spark: SparkSession, base: str, min_accuracy: float
     return review.risk_limited_thresholds(stored(labelled.select("model_version", "threat_score", "true_label"), "labelled"), min_accuracy)
 
 
+def score_calibration(spark: SparkSession, base: str) -> DataFrame:
+    """Per model, the true probability of an attack at each level of its scores."""
+    return calibration.calibration_steps(labelled_feed(Inputs(spark, base)).where(F.col("true_label").isNotNull()))
+
+
 def escalation_incidents(spark: SparkSession, base: str, gap_minutes: int = 60) -> DataFrame:
     """Escalated alerts grouped into incidents per attacked host."""
     inp = Inputs(spark, base)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from flowtriage.operators import drift, numbering, review, routing
+from flowtriage.operators import calibration, drift, numbering, review, routing
 
 DAY = dt.datetime(2026, 3, 2)
 
@@ -83,6 +84,25 @@ def test_risk_limited_thresholds(spark):
     assert got == {"a": (0.55, 0.2, 5, 1, 4), "b": (None, None, 0, 0, 2)}
 
 
+def test_calibration(spark):
+    """A hand-worked case, and many scores against the max-min formula of isotonic regression."""
+    pick = random.Random(1)
+    rows = [("few", s, y) for s, y in [(0.1, 0), (0.2, 1), (0.3, 0), (0.4, 1), (None, 1), (float("nan"), 0)]]
+    rows += [("many", s / 60, int(pick.random() < s / 60)) for s in (pick.randrange(60) for _ in range(400))]
+    alerts = spark.createDataFrame(rows, "model_version string, threat_score double, true_label int").repartition(5)
+    steps = sorted(tuple(r) for r in calibration.calibration_steps(alerts).collect())
+    assert steps[:3] == [("few", 0.1, 0.1, 1, 0, 0.0), ("few", 0.2, 0.3, 2, 1, 0.5), ("few", 0.4, 0.4, 1, 1, 1.0)]
+    labels = {}
+    for _, s, y in rows[6:]:
+        labels.setdefault(s, []).append(y)
+    levels = [labels[s] for s in sorted(labels)]
+    many = steps[3:]
+    for i, s in enumerate(sorted(labels)):
+        rates = [[sum(map(sum, part)) / sum(map(len, part)) for k in range(i, len(levels)) if (part := levels[j:k + 1])] for j in range(i + 1)]
+        assert [p for _, a, b, _, _, p in many if a <= s <= b] == [pytest.approx(max(map(min, rates)))]
+    assert all(a[5] < b[5] for a, b in zip(many, many[1:])) and sum(r[3] for r in many) == 400
+
+
 def test_incidents(spark):
     rows = [("h", "s1", at(0), 0.8), ("h", "s1", at(59), 0.9), ("h", None, at(119), 0.8), ("h", "s2", at(179), 0.76),  # 60 minutes apart
             ("h", None, at(239.5), 0.8), ("h", "s1", at(1430), 0.8), ("h", "s3", at(10, day=1), 0.95), ("other", "s1", at(60), 0.8)]
