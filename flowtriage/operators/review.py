@@ -42,6 +42,29 @@ def dispositions(routed: DataFrame, verdicts: DataFrame) -> DataFrame:
         F.coalesce(F.col("verdict") != automatic, F.lit(False)).alias("overruled"))
 
 
+def alert_histories(alerts: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """(alert_id, history): every score with its route and every verdict as given, in order of time.
+
+    Repeated rows count once.  A score stands before a verdict of the same time.
+    """
+    scores = alerts.dropDuplicates(["alert_id", "scored_at"]).select(
+        "alert_id", F.struct(F.col("scored_at").alias("at"), F.lit(0).alias("kind"), "model_version", "threat_score",
+                             route("threat_score").alias("decision")).alias("entry"))
+    given = verdicts.dropDuplicates(["alert_id", "decided_at"]).select(
+        "alert_id", F.struct(F.col("decided_at").alias("at"), F.lit(1).alias("kind"), F.lit(None).cast("string").alias("model_version"),
+                             F.lit(None).cast("double").alias("threat_score"), F.col("verdict").alias("decision")).alias("entry"))
+    return scores.unionByName(given).groupBy("alert_id").agg(F.array_sort(F.collect_list("entry")).alias("entries")).select(
+        "alert_id", F.transform("entries", lambda e: e.dropFields("kind")).alias("history"))
+
+
+def known_outcomes(settled: DataFrame) -> DataFrame:
+    """(flow_id, known_label): what production knows about each flow, from its latest settled alert."""
+    decided = settled.where(F.col("outcome").isin("malicious", "benign") & F.col("flow_id").isNotNull())
+    last = F.max(F.struct("settled_at", "alert_id", "outcome"))
+    return decided.groupBy("flow_id").agg(last.alias("last")).select(
+        "flow_id", (F.col("last.outcome") == "malicious").cast("int").alias("known_label"))
+
+
 def human_review_accuracy(labelled: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Per model: how often analysts, and the model's own guess, were right about reviewed alerts.
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtriage.functions import binary_label
+from flowtriage.functions import binary_label, route
 from flowtriage.operators import explain, metrics, prep, routing, shap
-from flowtriage.operators.scoring import predicted_label
+from flowtriage.operators.scoring import predicted_label, score_column
 from flowtriage.plans.context import Inputs
 from flowtriage.schema import FEATURE_DISPLAY_NAMES, FEATURES
-from flowtriage.session import stored
+from flowtriage.session import stored, work_dir
 from flowtriage.sources.models import load_forests
+from flowtriage.streaming.common import path_exists
 
 
 def routed_feed(inp: Inputs) -> DataFrame:
@@ -100,3 +101,30 @@ def explain_alert_feed(spark: SparkSession, base: str) -> DataFrame:
         "alert_id", "flow_id", "model_version", "threat_score",
         explain.explanation_column(FEATURE_DISPLAY_NAMES, FEATURES).alias("explanation"),
     )
+
+
+BACKFILL = "flow_id long, captured_at timestamp, model_version string, threat_score double, explanation string, routing_decision string"
+
+
+def backfill_unscored_flows(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Score, explain and route with the active model every flow that has no usable score in the feed.
+
+    A null or NaN score isn't usable.  The rows are added to the table in ``out``, and flows
+    that it has from this model are skipped, so a run that stopped half-way or is repeated adds
+    only what is missing.  Returned are the table's rows of flows that are still unscored.
+    """
+    inp = Inputs(spark, base)
+    out = out or work_dir(spark, "backfill")
+    s = F.col("threat_score")
+    scored = inp.alerts.where(s.isNotNull() & ~F.isnan(s)).select("flow_id").distinct()
+    missed = inp.clean(["captured_at"]).join(scored, "flow_id", "left_anti")
+    if path_exists(spark, out):
+        done = spark.read.schema(BACKFILL).parquet(out).where(F.col("model_version") == inp.active_version)
+        missed = missed.join(done.select("flow_id"), "flow_id", "left_anti")
+    forest = inp.active
+    missed = missed.withColumn("threat_score", score_column(missed, forest)).withColumn("shap", shap.shap_column(missed, forest))
+    missed.select("flow_id", "captured_at", F.lit(inp.active_version).alias("model_version"), "threat_score",
+                  explain.explanation_column(forest.features, forest.columns).alias("explanation"),
+                  route("threat_score").alias("routing_decision")).write.mode("append").parquet(out)
+    table = spark.read.schema(BACKFILL).parquet(out).where(F.col("model_version") == inp.active_version)
+    return table.join(scored, "flow_id", "left_anti")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from flowtriage.functions import route
 from flowtriage.operators.numbering import number_rows
+from flowtriage.operators.seals import SEALS, first_altered_date, seal_days
 from flowtriage.plans.context import Inputs
 from flowtriage.session import work_dir
 from flowtriage.streaming.common import path_exists
@@ -136,3 +137,29 @@ def append_decision_log(spark: SparkSession, base: str, out: str | None = None,
     for k in _open_batches(inp.alerts, root, days):
         append_batch(inp.alerts, root, k, days)
     return decision_log_table(spark, root)
+
+
+def stored_seals(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest seals of the log below ``root``, or None; earlier ones stay beside them as evidence."""
+    if not path_exists(spark, f"{root}/seals"):
+        return None
+    kept = spark.read.schema(f"{SEALS}, sealed_to long").parquet(f"{root}/seals")
+    newest = kept.agg(F.max("sealed_to")).first()[0]
+    return None if newest is None else kept.where(F.col("sealed_to") == newest).drop("sealed_to")
+
+
+def seal_decision_log(spark: SparkSession, base: str, out: str | None = None, days: int = 7) -> DataFrame:
+    """Append the feed's decisions to the log below ``out`` and seal it day by day with chained digests.
+
+    A log sealed before is checked first: if a decision was changed, added or removed since,
+    the job stops and names the first date that differs.
+    """
+    root = out or work_dir(spark, "sealed-log")
+    before = stored_seals(spark, root)
+    altered = None if before is None else first_altered_date(decision_log_table(spark, f"{root}/log"), before)
+    if altered is not None:
+        raise ValueError(f"the decision log was altered: {altered} is the first date that differs from its seal")
+    log = append_decision_log(spark, base, f"{root}/log", days)
+    last = log.agg(F.max("decision_id")).first()[0] or 0
+    seal_days(log).coalesce(1).write.mode("overwrite").parquet(f"{root}/seals/sealed_to={last}")
+    return stored_seals(spark, root)

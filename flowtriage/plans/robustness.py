@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtriage.operators import metrics, prep, robustness, scoring, training
+from flowtriage.functions.columns import seeded_hash
+from flowtriage.operators import metrics, prep, robustness, scoring, single_feature, training
 from flowtriage.plans.context import Inputs
 from flowtriage.schema import DEFAULT_SEED, EVASION_INTENSITIES, FEATURE_DISPLAY_NAMES, FEATURES, POISON_FRACTIONS
 from flowtriage.session import stored, work_dir
@@ -69,6 +70,14 @@ def evasion_by_attack_type(spark: SparkSession, base: str) -> DataFrame:
     return robustness.evasion_by_attack_type(scoring.score(blended, inp.active, label_col=None))
 
 
+def single_feature_evasion(spark: SparkSession, base: str) -> DataFrame:
+    """Per feature, the caught flows that could evade the active model by changing it alone, to any value."""
+    inp = Inputs(spark, base)
+    # Written once, so that the search runs on the caught flows only and each flow is scored once.
+    caught = stored(robustness.caught_positives(scoring.score(inp.clean(), inp.active)).select("threat_score", *FEATURES), "caught")
+    return single_feature.single_feature_evasion(caught, inp.active)
+
+
 def flip_labels(spark: SparkSession, base: str, fractions=POISON_FRACTIONS) -> DataFrame:
     """Training labels flipped per poisoning fraction: exactly floor(f n) per fraction."""
     inp = Inputs(spark, base)
@@ -130,6 +139,53 @@ def sweep_poisoning(split: DataFrame, out: str, fractions=POISON_FRACTIONS, para
               "precision_malicious double")
 
 
+#: Forests that look for wrong labels need a verdict per row, not a fine score.
+SCREENING_PARAMS = {**FOREST_PARAMS, "trees": 50}
+DEFENCE = ("poison_fraction double, n_train long, n_labels_flipped long, n_removed long, n_flipped_removed long, accuracy double, "
+           "recall_malicious double, precision_malicious double")
+
+
+def doubtful_labels(train: DataFrame, out: str, params: dict | None = None, folds: int = 3) -> DataFrame:
+    """Training rows whose label contradicts a forest that was fitted without them.
+
+    Each row is judged by the forest of the other folds, so a wrong label can't vouch for
+    itself.  The forests are saved below ``out``.
+    """
+    fold = seeded_hash(DEFAULT_SEED, "fold", "flow_id") % folds
+    doubtful = None
+    for k in range(folds):
+        others = prep.balanced_weights(train.where(fold != k))
+        forest = forest_of(fit_to_node_table(train.sparkSession, others, f"{out}/fold-{k}", params or SCREENING_PARAMS))
+        found = scoring.score(train.where(fold == k), forest).where(F.col("predicted_label") != F.col("label")).select(*train.columns)
+        doubtful = found if doubtful is None else doubtful.unionByName(found)
+    return doubtful
+
+
+def poisoning_defence(spark: SparkSession, base: str, fractions=POISON_FRACTIONS, out: str | None = None,
+                      params: dict | None = None) -> DataFrame:
+    """Per poisoning fraction: remove doubtful labels, and measure how many were poisoned and the cleaned model.
+
+    The rows removed from the unpoisoned labels are written to ``<out>/relabel``: analysts
+    should look at them again.  ``params``, if given, are those of all forests.
+    """
+    out = out or work_dir(spark, "defence")
+    split = stored(Inputs(spark, base).split(), "split")
+    train, test = (split.where(c).drop("is_test") for c in (~F.col("is_test"), F.col("is_test")))
+    rows = []
+    for i, (fraction, k, flipped) in enumerate(robustness.flip_predicates(train, fractions)):
+        poisoned = stored(train.withColumn("flipped", flipped).withColumn(
+            "label", F.when(F.col("flipped"), 1 - F.col("label")).otherwise(F.col("label"))), "poisoned")
+        removed = stored(doubtful_labels(poisoned, f"{out}/screening-{i}", params).select("flow_id", "label", "flipped"), "removed")
+        if fraction == 0:
+            removed.select("flow_id", "label").write.mode("overwrite").parquet(f"{out}/relabel")
+        kept = stored(poisoned.join(removed.select("flow_id"), "flow_id", "left_anti"), "kept")
+        forest = forest_of(fit_to_node_table(spark, prep.balanced_weights(kept), f"{out}/cleaned-{i}", params))
+        m = metrics.binary_metrics(scoring.score(test, forest), rounded=3).first()
+        rows.append((fraction, poisoned.count(), k, *removed.agg(F.count("*"), F.count_if("flipped")).first(),
+                     m["accuracy"], m["recall_malicious"], m["precision_malicious"]))
+    return spark.createDataFrame(rows, DEFENCE)
+
+
 def robustness_report(spark: SparkSession, base: str, out: str | None = None,
                       params: dict | None = None) -> DataFrame:
     """One row: attacked features, evasion sweep and poisoning sweep.
