@@ -8,11 +8,12 @@ scores what it meets in full, and stops once no unseen vector can reach its k-th
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +24,9 @@ from flowtriage.sources.tables import read_table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_ROWS = 8192
-#: Queries that are broadcast at a time; more of them take more passes over the vectors.
+#: Queries that are broadcast at a time; more of them take more passes over the vectors, one after the other.
 QUERY_ROWS = 20_000
+ANSWERED_AT_ONCE = 1000
 SCALE = 1024
 
 
@@ -91,28 +93,39 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     parts, asked_before = [], 0
     for chunk in range(chunks):
         own = queries.filter(F.pmod(F.xxhash64("vec_id"), F.lit(chunks)) == chunk).toPandas()
-        numbers = range(asked_before, asked_before + len(own))  # an id may come with several vectors
+        numbers = np.arange(asked_before, asked_before + len(own))  # an id may come with several vectors
         asked_before += len(own)
         asked = spark.sparkContext.broadcast((numbers, own["vec_id"].to_numpy(np.int64), own["vector"].map(np.asarray).tolist()))
-
-        def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            numbers, ids, sought = asked.value
-            floor: dict[int, int] = {}
-            for block in blocks(batches):
-                lists = SortedLists(block["vec_id"].to_numpy(np.int64), np.stack(block["vector"].tolist()).astype(np.int64))
-                for i, own, query in zip(numbers, ids, sought, strict=True):
-                    found, scores = lists.top(own, query, k, floor.get(i))
-                    if len(found) == k:
-                        floor[i] = max(floor.get(i, scores[-1]), scores[-1])
-                    yield pd.DataFrame({"query": i, "query_id": own, "vec_id": found, "score": scores})
-
-        parts.append(vectors.select("vec_id", "vector").mapInPandas(find, "query long, query_id long, vec_id long, score long"))
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.unionByName(part)
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+        found = vectors.select("vec_id", "vector").mapInPandas(finder(asked, k), "query long, query_id long, vec_id long, score long")
+        best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+        parts.append(stored(found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+                            .select("query_id", "rank", "vec_id", "score"), "nearest"))
+        asked.destroy()  # the results are stored, so the driver holds one chunk of queries at a time
+    return reduce(DataFrame.unionByName, parts)
+
+
+def finder(asked: Broadcast, k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A function that finds the ``k`` best of a task's vectors for each query of ``asked``."""
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        numbers, ids, sought = asked.value
+        nothing = np.empty(0, np.int64), np.empty(0, np.int64)
+        best = [nothing] * len(ids)
+        for block in blocks(batches):
+            lists = SortedLists(block["vec_id"].to_numpy(np.int64), np.stack(block["vector"].tolist()).astype(np.int64))
+            for i, (own, query) in enumerate(zip(ids, sought, strict=True)):
+                held, scores = best[i]
+                found, new = lists.top(own, query, k, scores[-1] if len(held) == k else None)
+                found, new = np.concatenate([held, found]), np.concatenate([scores, new])
+                order = np.lexsort((found, -new))[:k]
+                best[i] = found[order], new[order]
+        for i in range(0, len(ids), ANSWERED_AT_ONCE):
+            part = slice(i, i + ANSWERED_AT_ONCE)
+            n = [len(held) for held, _ in best[part]]
+            yield pd.DataFrame({"query": np.repeat(numbers[part], n), "query_id": np.repeat(ids[part], n),
+                                "vec_id": np.concatenate([held for held, _ in best[part]]),
+                                "score": np.concatenate([scores for _, scores in best[part]])})
+
+    return find
 
 
 def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
