@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -39,13 +38,3 @@ def run_available(query_builder, checkpoint: str):
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     return q
-
-
-def keyed_current(spark: SparkSession, sink: str, keys: list[str], cols: list[str]) -> DataFrame:
-    """Each key's row from its latest batch.
-
-    A micro-batch writes its changed keys to ``<sink>/batch_id=N`` (replaced if it is re-run).
-    """
-    log = spark.read.option("basePath", sink).parquet(sink)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
-    return latest.select(*keys, *[F.col("_r")[c].alias(c) for c in cols])
