@@ -104,21 +104,28 @@ def candidate_keys(host: Column, path: Column, path_lengths: Iterable[int], most
     return F.when(host == "", F.array().cast("array<string>")).otherwise(F.sort_array(longest).getField("key"))
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], default: str = "allow", url_col: str = "url") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url_col: str = "url") -> DataFrame:
     """The input ``row``, ``host``, ``path``, the longest fitting ``rule`` and its ``verdict``.
 
+    ``rules`` has a ``key`` (host, then the beginning of the path with its slash) and a
+    ``verdict`` (allow or block) in each row; block wins where a key has both, and keys
+    without a slash or verdict don't count. The table may be long: only its filters' bits,
+    about 10 a rule, and the few lengths that keys have pass through the driver.
+
     A rule fits its host and all subdomains if the path starts with the rule's. URLs that
     no rule fits, null ones included, get ``default`` and a null rule. Repeated rows get
     the same verdict, columns named like the added ones stay in ``row``, URLs of any length
     are judged whole, and an empty table stays empty.
     """
     host, path = split_url(F.col(url_col))
-    lengths = {len(rule) - rule.index("/") for rule in rules}
-    most_labels = max((rule[:rule.index("/")].count(".") + 1 for rule in rules), default=1)
+    names = stored(rules.filter("contains(key, '/') and verdict is not null").groupBy("key").agg(F.max("verdict").alias("verdict")), "url-rules")
+    of_host = F.size(F.split(F.substring_index("key", "/", 1), r"\.")).alias("labels")
+    of_path = (F.char_length("key") - F.instr("key", "/") + 1).alias("length")
+    shapes = names.select(of_host, of_path).groupBy("length").agg(F.max("labels").alias("labels")).collect()
+    lengths, most_labels = {r["length"] for r in shapes}, max((r["labels"] for r in shapes), default=1)
     urls = pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
     keyed = urls.withColumn("keys", candidate_keys(F.col("host"), F.col("path"), lengths, most_labels))
     known = stored(keyed.select(F.explode("keys").alias("key")).distinct(), "url-keys")
-    names = pages.sparkSession.createDataFrame([(k, v) for k, v in rules.items()], "key string, verdict string")
     listed = cascade(names.select("key"), known.join(names, "key", "left_anti"))
     blocked = cascade(names.filter("verdict = 'block'").select("key"), names.filter("verdict <> 'block'").select("key"))
     rule = F.get(F.filter("keys", lambda key: passes(listed, key)), F.lit(0))
@@ -129,4 +136,5 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], default: str = "allow",
 def page_url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL."""
     pages = read_table(spark, base, "pages").select("page_id", "url")
-    return judge_urls(pages, RULES).select("row.page_id", "host", "path", "rule", "verdict")
+    rules = spark.createDataFrame(list(RULES.items()), "key string, verdict string")
+    return judge_urls(pages, rules).select("row.page_id", "host", "path", "rule", "verdict")

@@ -161,11 +161,15 @@ def test_classifier_learns_and_scores_odd_texts(spark, odd_docs, no_docs):
     assert len(classifier.train(no_docs, rows).value)
 
 
+def rule_table(spark, rules):
+    return spark.createDataFrame(list(rules), "key string, verdict string")
+
+
 def test_urls_match_rule_by_rule(spark):
     urls = [None, "", "no scheme", "http://a.org", "http://A.ORG/x", "http://example.org/es/1", "https://m.example.org/en/12?q",
             "https://m.example.org/en/2#a", "http://" + "a." * 2000 + "example.org/es/", "http://x.com/de/", "http://x.com/fr/a", "http://x.com/d", "http://xorg/", "http://x.net/?u=org/"]
     rules = url_filter.RULES
-    got = url_filter.judge_urls(spark.createDataFrame([(u, "x") for u in urls], "url string, host string"), rules).collect()
+    got = url_filter.judge_urls(spark.createDataFrame([(u, "x") for u in urls], "url string, host string"), rule_table(spark, rules.items())).collect()
 
     def fits(rule, r):
         host, path = rule.split("/", 1)
@@ -177,6 +181,16 @@ def test_urls_match_rule_by_rule(spark):
     assert len(got) == len(urls)
 
 
+def test_long_and_odd_rule_tables(spark):
+    pages = spark.range(3000).select(F.concat(F.lit("https://www.site"), "id", F.lit(".org/a/b")).alias("url"))
+    rules = [(f"site{i}.org/{'a/' * (i % 2)}", "block" if i % 2 else "allow") for i in range(0, 3000, 3)]
+    odd = [("site0.org/", "block"), ("site3.org/", "allow"), (None, "block"), ("org", "block"), ("site1.org/", None)]
+    got = {r.row.url[16:-8]: (r.rule, r.verdict) for r in url_filter.judge_urls(pages, rule_table(spark, rules + odd)).collect()}
+    listed = {i: (f"site{i}.org/{'a/' * (i % 2)}", "block" if i % 2 or i == 0 else "allow") for i in range(0, 3000, 3)}
+    assert got == {str(i): listed.get(i, (None, "allow")) for i in range(3000)}
+    assert {(r.rule, r.verdict) for r in url_filter.judge_urls(pages, rule_table(spark, []), "block").collect()} == {(None, "block")}
+
+
 def test_cascade_is_exact_over_its_keys(spark):
     keys = spark.range(20_000).select(F.concat(F.lit("k"), "id").alias("key"), "id")
     listed, others = keys.filter("id % 10 = 0"), keys.filter("id % 10 <> 0")
