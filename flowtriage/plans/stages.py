@@ -52,7 +52,7 @@ def train_threat_model(spark: SparkSession, base: str, out: str | None = None,
                        params: dict | None = None) -> DataFrame:
     """Stage two: split the processed flows, fit the weighted forest, score the test rows.
 
-    Saves the MLlib model and its node table, the scored test table with
+    Saves the model's node table, the scored test table with
     features, and reports (metrics, AUC, confusion matrix, classification
     report, feature importances) below ``out``.
     """

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flowtriage.operators import explain, importance, scoring, shap
+from flowtriage.operators import explain, importance, scoring, shap, training
 from flowtriage.schema import FEATURE_DISPLAY_NAMES, FEATURES, NODE_TABLE_SCHEMA
 from flowtriage.sources.models import forests_from_rows, invalid_models, validate_model_nodes
 
@@ -223,3 +223,31 @@ def test_validation(spark, node_df):
     assert not bad["valid"] and bad["n_invalid_trees"] == 1
     assert invalid_models(broken.collect(), {"m": 2}) == {"m"}
     assert invalid_models(node_df.collect(), {"m": 2}) == set()
+
+
+def test_training_hands_on_counts_that_do_not_grow_with_the_rows(spark):
+    """Each task gives one row of counts per tree, and their sum is the same however the blocks are dealt."""
+    rows = spark.range(4000).selectExpr("id as flow_id", "cast(id % 7 as double) as a", "cast(id % 50 as double) as b", "int(id % 50 < 20) as label")
+    bounds = [np.arange(6) + 0.5, np.arange(49) + 0.5]
+    blocks = training.binned_blocks(rows, ["a", "b"], "label", bounds, 12, "flow_id").persist()
+    root = dict(level=0, feature=np.zeros((2, 1), np.int64), bound=np.full((2, 1), 255, np.uint8), slots=[np.zeros(1, np.int64)] * 2,
+                tried=[np.array([[0, 1]])] * 2, cells=128, n_features=2, seed=3)
+    sums = []
+    for tasks in (1, 3, 12):
+        counted = training.count_level(blocks.coalesce(tasks), **root).collect()
+        assert len(counted) == 2 * tasks
+        sums.append(sum(np.frombuffer(r.counts, np.int32).astype(int) for r in counted if r.tree == 1))
+    blocks.unpersist()
+    assert (sums[0] == sums[1]).all() and (sums[0] == sums[2]).all()
+    assert abs(sums[0][:128].sum() - 4000) < 400 and sums[0][:128].sum() == sums[0][128:].sum()
+
+
+def test_a_fitted_forest_finds_the_split_and_keeps_covers(spark):
+    rows = spark.range(3000).selectExpr("id as flow_id", "cast(id % 50 as double) as a", "cast(null as double) as b", "int(id % 50 < 20) as label",
+                                        "if(id % 50 < 20, 1.25D, 0.8333D) as weight")
+    nodes = training.fit_forest(rows, ["a", "b"], trees=3, depth=3, features_per_split=2).collect()
+    assert [(r.feature, r.threshold, r.left_child, r.right_child) for r in nodes if r.node_id == 0] == [("a", 19.5, 1, 2)] * 3
+    assert len(nodes) == 9 and {r.value for r in nodes if r.node_id} == {0.0, 1.0}
+    for t in range(3):
+        root, left, right = sorted((r for r in nodes if r.tree_id == t), key=lambda r: r.node_id)
+        assert root.cover == pytest.approx(left.cover + right.cover) and root.gain == pytest.approx(root.value * (1 - root.value))
