@@ -16,11 +16,11 @@ from __future__ import annotations
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark import cloudpickle
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from flowtriage.sources.models import Forest, Tree
 
@@ -94,10 +94,9 @@ def walk_scores(packed, X: np.ndarray) -> np.ndarray:
 def _score_udf(spark, forest: Forest):
     bc = spark.sparkContext.broadcast(_stack(forest))
 
-    @pandas_udf("double")
-    def forest_score(*cols: pd.Series) -> pd.Series:
-        X = np.column_stack([c.to_numpy(dtype="float64", na_value=np.nan) for c in cols])
-        return pd.Series(walk_scores(bc.value, X))
+    @arrow_udf("double")
+    def forest_score(*cols: pa.Array) -> pa.Array:
+        return pa.array(walk_scores(bc.value, np.column_stack([c.to_numpy(zero_copy_only=False) for c in cols])))
 
     return forest_score
 
