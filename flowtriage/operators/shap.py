@@ -30,11 +30,12 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark import cloudpickle
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
 
 from flowtriage.sources.models import Forest
 
@@ -42,10 +43,12 @@ from flowtriage.sources.models import Forest
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROW_BLOCK = 1024
-CELL_BUDGET = 4_000_000
-# Largest per-leaf pattern table (leaves x 2^depth x depth doubles, 16 MB) broadcast with a
-# forest; deeper or larger forests use the direct quadrature per row instead.
-TABLE_BUDGET = 2_000_000
+CELL_BUDGET = 500_000
+# Splits whose outcomes together look up the contributions of one group of leaves: one byte.
+GROUP_BITS = 8
+# Largest table of contributions (groups x 2^8 outcomes x features doubles, 32 MB) broadcast with
+# a forest; deeper or larger forests use the direct quadrature per row instead.
+TABLE_BUDGET = 4_000_000
 
 
 class LeafPaths:
@@ -54,14 +57,17 @@ class LeafPaths:
     def __init__(self, forest: Forest):
         F_ = len(forest.features)
         leaves = []
+        #: Per leaf, its tree and the splits on its way: (node, feature, went left).
+        self.ways = []
         base = 0.0
-        for t in forest.trees:
-            stack = [(0, {})]
+        for number, t in enumerate(forest.trees):
+            stack = [(0, {}, ())]
             while stack:
-                node, conds = stack.pop()
+                node, conds, way = stack.pop()
                 f = int(t.feature[node])
                 if f < 0:
                     leaves.append((float(t.value[node]), conds))
+                    self.ways.append((number, way))
                     w = 1.0
                     for (_, _, z) in conds.values():
                         w *= z
@@ -77,10 +83,11 @@ class LeafPaths:
                 left_c[f] = (lo, min(hi, thr), z * zl)
                 right_c = dict(conds)
                 right_c[f] = (max(lo, thr), hi, z * zr)
-                stack.append((r, right_c))
-                stack.append((l, left_c))
+                stack.append((r, right_c, (*way, (node, f, False))))
+                stack.append((l, left_c, (*way, (node, f, True))))
         D = max([len(c) for _, c in leaves] + [1])
         L = len(leaves)
+        self.thresholds = [t.threshold for t in forest.trees]
         self.n_features = F_
         self.n_trees = len(forest.trees)
         self.base_value = base / max(1, self.n_trees)
@@ -107,9 +114,18 @@ class LeafPaths:
         """Plain NumPy arrays and numbers, safe to broadcast (with the pattern table when it fits)."""
         keys = ("n_features", "n_trees", "value", "feat", "lo", "hi", "z", "real", "onehot", "t", "w")
         out = {k: getattr(self, k) for k in keys}
-        L, D = self.feat.shape
-        out["table"] = pattern_table(out) if L * (1 << D) * D <= TABLE_BUDGET else None
-        return out
+        groups = leaf_groups(self.ways)
+        if groups is None or len(groups) * (1 << GROUP_BITS) * self.n_features > TABLE_BUDGET:
+            return out
+        # Row 0 of the tests never holds: it fills groups of fewer splits.
+        tests = {split: i for i, split in enumerate(sorted({(t, node) for t, _, _, nodes in groups for node in nodes}), 1)}
+        features = {(t, node): f for t, way in self.ways for node, f, _ in way}
+        return out | {
+            "test_feature": np.array([0, *[features[x] for x in tests]]),
+            "test_threshold": np.array([np.nan, *[float(self.thresholds[t][node]) for t, node in tests]]),
+            "group_tests": np.array([[tests[t, node] for node in nodes] + [0] * (GROUP_BITS - len(nodes)) for t, _, _, nodes in groups]),
+            "table": np.stack([group_table(out, self.ways, a, b, nodes) for _, a, b, nodes in groups]),
+        }
 
 
 def _inside(p: dict, X: np.ndarray, a: int, b: int) -> np.ndarray:
@@ -138,24 +154,40 @@ def _contributions(p: dict, o: np.ndarray, a: int, b: int) -> np.ndarray:
     return np.where(p["real"][a:b][None], contrib, 0.0)
 
 
-def pattern_table(p: dict) -> np.ndarray:
-    """table[leaf, pattern, slot]: contributions for every 0/1 pattern of a leaf's indicators.
+def leaf_groups(ways: list[tuple]) -> list[tuple[int, int, int, list[int]]] | None:
+    """Neighbouring leaves a:b of one tree whose ways have at most GROUP_BITS splits together: (tree, a, b, splits).
 
-    A row's contribution from a leaf depends only on which of the leaf's (at
-    most D) merged conditions it meets, so all 2^D cases are computed once.
-    Padding slots always hold (their condition is unbounded), so patterns
-    with a padding bit cleared are never looked up.
+    None when a single way is longer than that.
     """
-    L, D = p["feat"].shape
-    P = 1 << D
-    bits = ((np.arange(P)[:, None] >> np.arange(D)[None, :]) & 1).astype(np.float64)  # (P, D)
-    table = np.empty((L, P, D))
-    step = max(1, CELL_BUDGET // max(1, P * D * len(p["t"])))
-    for a in range(0, L, step):
-        b = min(L, a + step)
-        o = np.broadcast_to(bits[:, None, :], (P, b - a, D))
-        table[a:b] = _contributions(p, o, a, b).transpose(1, 0, 2)
-    return table
+    groups: list[tuple[int, int, int, list[int]]] = []
+    for i, (tree, way) in enumerate(ways):
+        nodes = [node for node, _, _ in way]
+        if len(nodes) > GROUP_BITS:
+            return None
+        if groups and groups[-1][0] == tree:
+            _, a, _, held = groups[-1]
+            both = held + [n for n in nodes if n not in held]
+            if len(both) <= GROUP_BITS:
+                groups[-1] = (tree, a, i + 1, both)
+                continue
+        groups.append((tree, i, i + 1, nodes))
+    return groups
+
+
+def group_table(p: dict, ways: list[tuple], a: int, b: int, nodes: list[int]) -> np.ndarray:
+    """table[outcomes, feature]: what leaves a:b contribute for every outcome of the splits ``nodes``.
+
+    A row's contribution from a leaf depends only on which way it goes at the leaf's splits, so
+    all 2^8 cases are computed once.  Bit i is set when the row goes left at split i.
+    """
+    left = (np.arange(1 << GROUP_BITS)[:, None] >> np.arange(GROUP_BITS)) & 1 == 1
+    o = np.ones((len(left), b - a, p["feat"].shape[1]), bool)
+    for leaf in range(a, b):
+        slot = {f: j for j, f in enumerate(p["feat"][leaf][p["real"][leaf]])}
+        for node, f, went_left in ways[leaf][1]:
+            o[:, leaf - a, slot[f]] &= left[:, nodes.index(node)] == went_left
+    D = p["feat"].shape[1]
+    return _contributions(p, o.astype(np.float64), a, b).reshape(len(left), -1) @ p["onehot"][a * D:b * D]
 
 
 def shap_matrix(p: dict, X: np.ndarray) -> np.ndarray:
@@ -164,15 +196,11 @@ def shap_matrix(p: dict, X: np.ndarray) -> np.ndarray:
     L, D = p["feat"].shape
     Q = len(p["t"])
     phi = np.zeros((B, p["n_features"]))
-    table = p.get("table")
-    if table is not None:
-        weights = 1 << np.arange(D)
-        step = max(1, CELL_BUDGET // max(1, B * D))
-        for a in range(0, L, step):
-            b = min(L, a + step)
-            pattern = _inside(p, X, a, b).astype(np.int64) @ weights  # (B, l)
-            contrib = table[np.arange(a, b)[None, :], pattern]  # (B, l, D)
-            phi += contrib.reshape(B, -1) @ p["onehot"][a * D:b * D]
+    if "table" in p:
+        left = np.ascontiguousarray(X.T)[p["test_feature"]] <= p["test_threshold"][:, None]
+        outcomes = np.packbits(left[p["group_tests"]], axis=1, bitorder="little")[:, 0]  # (groups, B)
+        for table, outcome in zip(p["table"], outcomes):
+            phi += table.take(outcome, axis=0)
         return phi / float(p["n_trees"])
     step = max(1, CELL_BUDGET // max(1, B * D * Q))
     for a in range(0, L, step):
@@ -194,11 +222,10 @@ def shap_column(df: DataFrame, forest: Forest, cols: list[str] | None = None) ->
     cols = cols or forest.columns
     bc = df.sparkSession.sparkContext.broadcast(LeafPaths(forest).arrays())
 
-    @pandas_udf(T.ArrayType(T.DoubleType()))
-    def tree_shap(*series: pd.Series) -> pd.Series:
-        X = np.column_stack([s.to_numpy(dtype="float64", na_value=np.nan) for s in series])
-        phi = shap_block(bc.value, X)
-        return pd.Series(list(phi))
+    @arrow_udf(T.ArrayType(T.DoubleType()))
+    def tree_shap(*values: pa.Array) -> pa.Array:
+        phi = shap_block(bc.value, np.column_stack([v.to_numpy(zero_copy_only=False) for v in values]))
+        return pa.ListArray.from_arrays(np.arange(len(phi) + 1, dtype=np.int32) * phi.shape[1], phi.reshape(-1))
 
     return tree_shap(*[F.col(c).cast("double") for c in cols])
 

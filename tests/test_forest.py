@@ -251,3 +251,11 @@ def test_a_fitted_forest_finds_the_split_and_keeps_covers(spark):
     for t in range(3):
         root, left, right = sorted((r for r in nodes if r.tree_id == t), key=lambda r: r.node_id)
         assert root.cover == pytest.approx(left.cover + right.cover) and root.gain == pytest.approx(root.value * (1 - root.value))
+
+
+def test_contributions_looked_up_per_group_of_leaves_equal_those_computed_per_leaf(forest):
+    packed = shap.LeafPaths(forest).arrays()
+    assert len(packed["table"]) == len(forest.trees)  # few splits: one look-up per tree
+    X = np.random.default_rng(5).choice([50.0, 80.0, 100.0, 250.0, 300.0, 10000.0, np.nan], size=(300, len(FEATURES)))
+    direct = {k: v for k, v in packed.items() if k != "table"}
+    assert np.allclose(shap.shap_block(packed, X), shap.shap_block(direct, X), rtol=0, atol=1e-14)
