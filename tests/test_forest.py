@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flowtriage.operators import explain, importance, scoring, shap, training
+from flowtriage.operators import explain, importance, prep, scoring, shap, training
 from flowtriage.schema import FEATURE_DISPLAY_NAMES, FEATURES, NODE_TABLE_SCHEMA
 from flowtriage.sources.models import forests_from_rows, invalid_models, validate_model_nodes
 
@@ -253,6 +253,19 @@ def test_a_fitted_forest_finds_the_split_and_keeps_covers(spark):
         assert root.cover == pytest.approx(left.cover + right.cover) and root.gain == pytest.approx(root.value * (1 - root.value))
 
 
+def test_forests_that_grow_together_equal_those_fitted_alone(spark):
+    """Each label column gives the forest that its rows and labels alone would give."""
+    rows = spark.range(3000).selectExpr("id as flow_id", "cast(id % 50 as double) as a", "cast(id % 7 as double) as b",
+                                        "int(id % 50 < 20) as label", "int(id % 7 < 3) as other", "if(id % 50 < 40, int(id % 50 < 10), null) as part")
+    params = dict(features=["a", "b"], trees=3, depth=3, features_per_split=1)
+    together = [sorted(f.collect()) for f in training.fit_forests(rows, ["label", "other"], **params)]
+    for label, nodes in zip(["label", "other"], together):
+        assert nodes == sorted(training.fit_forest(prep.balanced_weights(rows, label), label_col=label, **params).collect())
+    part = training.fit_forests(rows, ["part"], **{**params, "features_per_split": 2})[0].where("node_id = 0").collect()
+    assert [(r.feature, r.threshold) for r in part] == [("a", 9.5)] * 3
+    assert all(r.cover == pytest.approx(2400, rel=0.1) for r in part)  # rows without a label don't count
+
+
 def test_contributions_looked_up_per_group_of_leaves_equal_those_computed_per_leaf(forest):
     packed = shap.LeafPaths(forest).arrays()
     assert len(packed["table"]) == len(forest.trees)  # few splits: one look-up per tree
