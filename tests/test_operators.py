@@ -274,3 +274,12 @@ def test_order_statistics_recover_from_a_missed_bracket(spark, monkeypatch):
     t = selection._Target(0, 0, 50, 90.0, 95.0, -1, -1)
     selection._refine(df.select(F.lit(0).alias("g"), F.col("x").alias("v")), [t], {0: (0.0, 99.0)})
     assert t.result == 50.0
+
+
+def test_medians_are_exact_when_few_rows_enter_the_sketch(spark, monkeypatch):
+    monkeypatch.setattr(selection, "SKETCH_ROWS", 300)
+    df = spark.range(20_001).select(
+        (F.col("id") * 7919 % 20_001).cast("double").alias("spread"),
+        F.when(F.col("id") % 5000 == 0, F.col("id").cast("double")).alias("rare"),
+        F.when(F.col("id") < 9_000, 1.0).otherwise(F.col("id")).alias("heaped"), F.lit(None).cast("double").alias("empty"))
+    assert selection.exact_medians(df, df.columns) == {"spread": 10_000.0, "rare": 10_000.0, "heaped": 10_000.0, "empty": None}
