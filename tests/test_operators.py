@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flowtriage.functions import format_one_decimal, round_half_even, route
 from flowtriage.operators import drift, metrics, numbering, prep, robustness, selection
+from flowtriage.plans.context import Inputs
 from flowtriage.schema import FEATURES
 
 
@@ -283,3 +284,12 @@ def test_medians_are_exact_when_few_rows_enter_the_sketch(spark, monkeypatch):
         F.when(F.col("id") % 5000 == 0, F.col("id").cast("double")).alias("rare"),
         F.when(F.col("id") < 9_000, 1.0).otherwise(F.col("id")).alias("heaped"), F.lit(None).cast("double").alias("empty"))
     assert selection.exact_medians(df, df.columns) == {"spread": 10_000.0, "rare": 10_000.0, "heaped": 10_000.0, "empty": None}
+
+
+def test_a_job_cleans_its_flows_once(spark, monkeypatch):
+    cleaned = []
+    monkeypatch.setattr(prep, "clean_flows", lambda records, extra=None: cleaned.append(extra) or records)
+    monkeypatch.setattr(Inputs, "records", spark.range(1))
+    inp = Inputs(spark, "unused")
+    inp.clean(), inp.clean(), inp.clean(["captured_at"])
+    assert cleaned == [None, ["captured_at"]]
