@@ -11,6 +11,7 @@ import itertools
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -242,6 +243,24 @@ def test_training_hands_on_counts_that_do_not_grow_with_the_rows(spark):
     assert abs(sums[0][:128].sum() - 4000) < 400 and sums[0][:128].sum() == sums[0][128:].sum()
 
 
+def test_trees_of_the_same_number_draw_their_rows_once_for_all_forests(monkeypatch):
+    """Two forests of two trees over one block: two draws, and a row without a label counts in the other forest only."""
+    class Blocks:
+        def mapInArrow(self, count, schema):
+            return count
+
+    draws, generator = [], np.random.SFC64
+    monkeypatch.setattr(np.random, "SFC64", lambda key: draws.append(key) or generator(key))
+    labels = np.array([[0, 1] * 500, [1, training.NO_LABEL] * 500])
+    codes = np.concatenate([np.zeros((1, 1000)), labels]).astype(np.uint8).tobytes()
+    block = pa.RecordBatch.from_arrays([pa.array([5], pa.int32()), pa.array([codes], pa.binary())], ["block", "codes"])
+    count = training.count_level(Blocks(), 0, np.zeros((4, 1), np.int64), np.full((4, 1), 255, np.uint8), [np.zeros(1, np.int64)] * 4,
+                                 [np.array([[0]])] * 4, 4, 1, 3, 2)
+    zeros, ones = np.array([np.frombuffer(b.column(1)[0].as_py(), np.int32)[:2] for b in count([block])]).T
+    assert draws == [[3, 0, 5], [3, 1, 5]]
+    assert (zeros[2:] == 0).all() and (ones[2:] == zeros[:2]).all() and (ones[:2] > 400).all()
+
+
 def test_a_fitted_forest_finds_the_split_and_keeps_covers(spark):
     rows = spark.range(3000).selectExpr("id as flow_id", "cast(id % 50 as double) as a", "cast(null as double) as b", "int(id % 50 < 20) as label",
                                         "if(id % 50 < 20, 1.25D, 0.8333D) as weight")
