@@ -293,3 +293,12 @@ def test_a_job_cleans_its_flows_once(spark, monkeypatch):
     inp = Inputs(spark, "unused")
     inp.clean(), inp.clean(), inp.clean(["captured_at"])
     assert cleaned == [None, ["captured_at"]]
+
+
+def test_a_draw_hashes_each_row_once(spark):
+    """One hash per group's branch, and exactly the rows up to the cutoff, its own row included."""
+    rows = spark.range(2000).selectExpr("id as flow_id", "int(id % 3 = 0) as label")
+    flag = selection.draw_flag(rows, "flow_id", "label", {0: 100, 1: 37}, 7, "test")
+    plan = rows.select(flag.alias("drawn"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("md5(") == 2
+    assert {r.label: r.n for r in rows.where(flag).groupBy("label").agg(F.count("*").alias("n")).collect()} == {0: 100, 1: 37}
